@@ -1,0 +1,22 @@
+"""Rounding and number formatting for prices."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_half_even(x: Column) -> Column:
+    """Round a double to a whole number, halves to the even neighbour.
+
+    ``rint`` works on the double result itself, so 950 * 1.07 (1016.5000000000001)
+    gives 1017 and 825 * 0.9 (742.5) gives 742. ``F.round`` rounds halves up and a
+    decimal literal such as 1.07 changes the product, so neither is used.
+    """
+    return F.rint(x)
+
+
+def number_text(x: Column) -> Column:
+    """A price as text: whole numbers without a fraction, others as the shortest decimal."""
+    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
+    return F.when(whole, x.cast("bigint").cast("string")).otherwise(x.cast("string"))

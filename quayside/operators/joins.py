@@ -1,0 +1,21 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a large ``fact`` side to a ``dim`` side.
+
+    The dimension is counted first (one small job); it is broadcast only when it
+    holds at most ``max_rows`` rows. A larger dimension falls back to a shuffled
+    join, where adaptive execution splits skewed keys.
+    """
+    if dim.count() <= max_rows:
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
