@@ -191,11 +191,18 @@ def run_dataflow(
     instant = run_instant(now)
     run = DataflowRun(instant=instant)
     given = dict(sources or {})
+    total_writes = sum(len(sink["paths"]) for sink in flow["sinks"]) if write else 0
+    read_files: list[DataFrame] = []
     for source in flow["sources"]:
         if source["name"] in given:
             run.datasets[source["name"]] = given[source["name"]]
         else:
-            run.datasets[source["name"]] = read_source(spark, source, root)
+            df = read_source(spark, source, root)
+            if total_writes > 1:
+                # Parsing landed text is the costly part; parse once for every write.
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                read_files.append(df)
+            run.datasets[source["name"]] = df
     for step in flow["transformations"]:
         params = step["params"]
         df = run.datasets[params["input"]]
@@ -205,6 +212,8 @@ def run_dataflow(
         else:
             run.datasets[step["name"]] = add_fields(df, params.get("addFields", []), now=instant)
     if not write:
+        for df in read_files:
+            df.unpersist()
         return run
     uses: dict[str, int] = {}
     for sink in flow["sinks"]:
@@ -216,7 +225,7 @@ def run_dataflow(
             for path, rows in write_sink(df, sink, root).items():
                 run.written.append((sink["name"], path, rows))
     finally:
-        for df in persisted.values():
+        for df in [*persisted.values(), *read_files]:
             df.unpersist()
     return run
 

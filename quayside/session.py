@@ -72,3 +72,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def ship_code() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Python workers may not have the package installed; functions used inside
+    ``mapInPandas`` and similar are then pickled together with their code.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["quayside"])
