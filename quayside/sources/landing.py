@@ -54,15 +54,25 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None) ->
     splits plus its offset within its own split. Only the per-split line counts (one
     row per split) are aggregated and joined back.
     """
-    raw = (
-        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("value").alias("line"),
-        )
-    )
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(*raw_line_columns())
+    return number_lines(raw, root)
+
+
+def raw_line_columns() -> list[Column]:
+    """Columns a text scan carries for :func:`number_lines`."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    ]
+
+
+def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Give each line of a text scan ``(_file, _block, line)`` its file path and line number.
+
+    ``raw`` must come straight from a file scan, whose tasks read each split in order.
+    """
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
