@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import pricing as P
-from quayside.session import table
+from quayside.session import shared_root, table
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +177,8 @@ def price_repair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_repair_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a second repair sweep over already repaired books still changes."""
     grid = P.price_grid(_prices(spark, tables_dir))
-    once = P.apply_stages(grid, log=None)
+    shared_root(spark)
+    once = P.apply_stages(grid, log=None).checkpoint()
     twice = P.apply_stages(once, log="fixes", with_reason=False)
     return twice.selectExpr("book_id", "inline(fixes)")
 
@@ -221,22 +222,25 @@ def price_repair_until_stable(spark: SparkSession, tables_dir: str, max_sweeps:
     """Repeat the sweep per book until one changes nothing or ``max_sweeps`` have run.
 
     A sweep in which no condition holds leaves the book as it is, so every later sweep
-    holds no condition either; running all sweeps and counting those that held gives
-    the same answer as stopping early.
+    holds no condition either; counting the sweeps that held gives the same answer as
+    stopping each book early. Each sweep's result is checkpointed, which keeps the
+    plan one sweep deep, and the loop ends early once no book changes.
     """
-    df = P.price_grid(_prices(spark, tables_dir))
-    for i in range(max_sweeps):
-        df = P.apply_stages(df, log=None, held=f"_held_{i}")
-        if (i + 1) % 5 == 0 and i + 1 < max_sweeps:
-            df = df.checkpoint()
-    held = [F.col(f"_held_{i}").cast("int") for i in range(max_sweeps)]
-    changing = held[0]
-    for h in held[1:]:
-        changing = changing + h
+    shared_root(spark)
+    df = P.price_grid(_prices(spark, tables_dir)).withColumns(
+        {"changing_sweeps": F.lit(0), "_last_held": F.lit(True)})
+    for _ in range(max_sweeps):
+        swept = P.apply_stages(df, log=None, held="_held")
+        df = swept.withColumns({
+            "changing_sweeps": F.col("changing_sweeps") + F.col("_held").cast("int"),
+            "_last_held": F.col("_held"),
+        }).drop("_held").checkpoint()
+        if not df.filter(F.col("_last_held")).limit(1).count():
+            break
     return df.select(
         "book_id",
-        changing.alias("changing_sweeps"),
-        (changing < F.lit(max_sweeps)).alias("stable"),
+        F.col("changing_sweeps").cast("int").alias("changing_sweeps"),
+        (F.col("changing_sweeps") < F.lit(max_sweeps)).alias("stable"),
         F.expr(P.violation_count_sql()).alias("violations_left"),
     )
 
