@@ -40,11 +40,30 @@ def lenient_int(text: Column) -> Column:
     return digits.try_cast("int")
 
 
+# Variant type names of JSON numbers.
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def variant_is_number(v: Column) -> Column:
+    t = F.schema_of_variant(v)
+    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+
+
+def variant_text(v: Column) -> Column:
+    """A JSON value as text: a string's content, other values as their JSON text."""
+    return F.try_variant_get(v, "$", "string")
+
+
 def age_value(c: Column, dtype: T.DataType) -> Column:
-    """The number an age field is compared as: numeric columns as they are,
-    text through :func:`lenient_int`."""
+    """The number an age field is compared as: numeric columns as they are, text
+    through :func:`lenient_int`, and a JSON value as a number when it is one, through
+    :func:`lenient_int` when it is a string, else as no age."""
     if isinstance(dtype, T.StringType):
         return lenient_int(c)
+    if isinstance(dtype, T.VariantType):
+        is_string = F.schema_of_variant(c) == F.lit("STRING")
+        return F.when(variant_is_number(c), F.try_variant_get(c, "$", "double")).when(
+            is_string, lenient_int(variant_text(c)).cast("double"))
     if isinstance(dtype, T.NumericType) or isinstance(dtype, T.NullType):
         return c
     raise ValueError(f"validAge needs a numeric or string field, not {dtype.simpleString()}")
@@ -63,7 +82,12 @@ def not_empty(c: Column, dtype: T.DataType) -> Column:
     """
     if isinstance(dtype, _NESTED):
         raise ValueError(f"notEmpty cannot check a {dtype.simpleString()} field")
-    text = c if isinstance(dtype, T.StringType) else c.cast("string")
+    if isinstance(dtype, T.StringType):
+        text = c
+    elif isinstance(dtype, T.VariantType):
+        text = variant_text(c)
+    else:
+        text = c.cast("string")
     return c.isNull() | (F.trim(text) == F.lit(""))
 
 

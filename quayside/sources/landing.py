@@ -24,6 +24,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.rules import variant_is_number, variant_text
 from quayside.operators.joins import join_dimension
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
@@ -108,20 +109,16 @@ def variant_kind(v: Column) -> Column:
     t = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | (t == F.lit("VOID")), F.lit(None).cast("string"))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit("number"))
+        .when(variant_is_number(v), F.lit("number"))
         .when(t == F.lit("STRING"), F.lit("string"))
         .otherwise(F.lit("other"))
     )
 
 
 def _field(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
-
-
-def _text(v: Column, path: str) -> Column:
-    """A JSON value as text: a string's decoded content, other values as JSON text."""
-    x = _field(v, path)
-    return F.when(variant_kind(x).isNotNull(), F.try_variant_get(x, "$", "string"))
+    """A JSON value by path; JSON null and absent keys both give NULL."""
+    x = F.try_variant_get(v, path, "variant")
+    return F.when(~F.is_variant_null(x), x)
 
 
 def _integer(v: Column, path: str) -> Column:
@@ -131,7 +128,7 @@ def _integer(v: Column, path: str) -> Column:
 
 def _number(v: Column, path: str) -> Column:
     x = _field(v, path)
-    return F.when(variant_kind(x) == F.lit("number"), F.try_variant_get(x, "$", "double"))
+    return F.when(variant_is_number(x), F.try_variant_get(x, "$", "double"))
 
 
 def _string_array(v: Column, path: str) -> Column:
@@ -143,27 +140,27 @@ def _string_array(v: Column, path: str) -> Column:
 def json_records(lines: DataFrame) -> DataFrame:
     """Parse landed JSON lines into policy records with a declared schema.
 
-    One row per non-blank line: ``file_path``, ``line_no``, the text fields
-    ``policy_number``, ``driver_age`` and ``plate_number`` (a string's content, a
-    number or boolean as its JSON text), ``driver_age_kind``, ``driver`` (age and
-    licence years when integers), ``premium`` (when a number), ``coverages`` (when an
-    array of strings), ``remarks`` and ``_corrupt_record`` (the raw line of a
-    malformed record, whose other fields are all NULL).
+    One row per non-blank line: ``file_path``, ``line_no``; ``policy_number``,
+    ``driver_age`` and ``plate_number`` as the JSON values they were sent as (variant:
+    a number stays a number and an age sent as text stays text, so rules judge each
+    the way it arrived); ``driver`` (age and licence years when integers),
+    ``premium`` (when a number), ``coverages`` (when an array of strings),
+    ``remarks`` and ``_corrupt_record`` (the raw line of a malformed record, whose
+    other fields are all NULL). Absent keys and JSON null give NULL.
     """
     v = json_object_variant(F.col("line"))
     parsed = lines.filter(~is_blank(F.col("line"))).select("file_path", "line_no", "line", v.alias("_v"))
     obj = F.col("_v")
     return parsed.select(
         "file_path", "line_no",
-        *[_text(obj, f"$.{name}").alias(name) for name in JSON_TEXT_FIELDS],
-        variant_kind(_field(obj, "$.driver_age")).alias("driver_age_kind"),
+        *[_field(obj, f"$.{name}").alias(name) for name in JSON_TEXT_FIELDS],
         F.when(F.startswith(F.schema_of_variant(_field(obj, "$.driver")), F.lit("OBJECT")), F.struct(
             _integer(obj, "$.driver.age").alias("age"),
             _integer(obj, "$.driver.licence_years").alias("licence_years"),
         )).alias("driver"),
         _number(obj, "$.premium").alias("premium"),
         _string_array(obj, "$.coverages").alias("coverages"),
-        _text(obj, "$.remarks").alias("remarks"),
+        variant_text(_field(obj, "$.remarks")).alias("remarks"),
         F.when(obj.isNull(), F.col("line")).alias(CORRUPT_COLUMN),
     )
 

@@ -41,7 +41,9 @@ def _text(value):
 def test_json_records_match_strict_python_reading(spark, scale):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     lines = spark.read.parquet(f"{tables}/policy_json_lines.parquet")
-    got = {(r.file_path, r.line_no): r for r in L.json_records(lines).collect()}
+    from quayside.jobs.landing import policy_json_records
+
+    got = {(r.file_path, r.line_no): r for r in policy_json_records(lines).collect()}
     expected = {}
     for r in lines.collect():
         rec = _python_record(r.line)
@@ -51,9 +53,9 @@ def test_json_records_match_strict_python_reading(spark, scale):
     for key, (rec, line) in expected.items():
         row = got[key]
         if rec is None:
-            assert row._corrupt_record == line and row.policy_number is None and row.driver_age is None
+            assert row.corrupt_record == line and row.policy_number is None and row.driver_age is None
             continue
-        assert row._corrupt_record is None
+        assert row.corrupt_record is None
         for name in ("policy_number", "plate_number", "driver_age"):
             want = _text(rec.get(name))
             if want != "other":
@@ -63,11 +65,8 @@ def test_json_records_match_strict_python_reading(spark, scale):
             "number" if isinstance(kind, (int, float)) and not isinstance(kind, bool) else "other")
         assert row.driver_age_kind == want_kind
         driver = rec.get("driver")
-        if isinstance(driver, dict):
-            ly = driver.get("licence_years")
-            assert row.driver.licence_years == (ly if isinstance(ly, int) and not isinstance(ly, bool) else None)
-        else:
-            assert row.driver is None
+        ly = driver.get("licence_years") if isinstance(driver, dict) else None
+        assert row.licence_years == (ly if isinstance(ly, int) and not isinstance(ly, bool) else None)
 
 
 def test_trailing_text_and_wrappers_are_malformed(spark):
@@ -148,3 +147,27 @@ def test_lenient_age_reading(spark, ansi):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert got == values
+
+
+def test_json_ages_are_judged_as_sent(spark):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.validation import STANDARD_CHECKS, Validation
+    # Made-up landed lines: ages sent as numbers and as text, plus a plate sent as a number.
+    lines = {
+        1: '{"policy_number": "P1", "driver_age": 2147483648, "plate_number": "A"}',
+        2: '{"policy_number": "P2", "driver_age": "2147483648", "plate_number": "A"}',
+        3: '{"policy_number": "P3", "driver_age": 17, "plate_number": 12345}',
+        4: '{"policy_number": "P4", "driver_age": "17.9", "plate_number": "A"}',
+        5: '{"policy_number": "P5", "driver_age": null, "plate_number": "  "}',
+        6: '{"policy_number": "P6", "driver_age": 100.5, "plate_number": "A"}',
+        7: '{"policy_number": "P7", "driver_age": "100.5", "plate_number": "\\u00a0"}',
+    }
+    df = spark.createDataFrame([("f", k, v) for k, v in lines.items()], "file_path string, line_no int, line string")
+    records = L.json_records(df)
+    v = Validation(records, STANDARD_CHECKS)
+    got = {r.line_no: list(r.k) for r in records.select("line_no", v.error_keys().alias("k")).collect()}
+    assert got == {
+        1: ["driver_age__validAge"], 2: [], 3: ["driver_age__validAge"], 4: ["driver_age__validAge"],
+        5: ["driver_age__notNull", "plate_number__notEmpty"], 6: ["driver_age__validAge"], 7: [],
+    }
