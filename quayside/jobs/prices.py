@@ -96,7 +96,7 @@ FROM g GROUP BY book_id
 def _single(spark: SparkSession, tables_dir: str, chosen) -> DataFrame:
     grid = P.price_grid(_prices(spark, tables_dir))
     fixed = P.apply_stages(grid, chosen, log="fixes", with_reason=False)
-    return fixed.selectExpr("book_id", "inline(fixes)").select("book_id", "price_key", "old_price", "new_price")
+    return P.explode_structs(fixed, ["book_id"], "fixes", "seq").select("book_id", "price_key", "old_price", "new_price")
 
 
 def price_mtpl_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def price_repair_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_root(spark)
     once = P.apply_stages(grid, log=None).checkpoint()
     twice = P.apply_stages(once, log="fixes", with_reason=False)
-    return twice.selectExpr("book_id", "inline(fixes)")
+    return P.explode_structs(twice, ["book_id"], "fixes", "seq")
 
 
 def price_rule_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,17 @@ def _not_null_array(items: Sequence[str]) -> str:
     return f"filter(array({', '.join(items)}), x -> x IS NOT NULL)"
 
 
+def explode_structs(df: DataFrame, keep: Sequence[str], array_sql: str, first_field: str) -> DataFrame:
+    """One row per element of an array of structs, next to the ``keep`` columns.
+
+    ``inline_outer`` plus an explicit filter on the generated rows is used instead of
+    ``inline``: for ``inline`` the optimizer infers a ``size(array) > 0`` filter and
+    pushes it below the projections, where the whole chain of repair expressions
+    would be substituted into it and evaluated a second time.
+    """
+    return df.selectExpr(*keep, f"inline_outer({array_sql})").filter(f"{first_field} IS NOT NULL")
+
+
 # ---------------------------------------------------------------- reading books
 
 
@@ -324,7 +335,7 @@ def violation_counts_sql() -> dict[str, str]:
 
 def violations(grid: DataFrame) -> DataFrame:
     """One row per failed check: book_id, rule, low_key, low_price, high_key, high_price."""
-    return grid.selectExpr("book_id", f"inline({violation_array_sql()})")
+    return explode_structs(grid, ["book_id"], violation_array_sql(), "rule")
 
 
 # ---------------------------------------------------------------- long form
@@ -334,7 +345,7 @@ def grid_to_long(grid: DataFrame) -> DataFrame:
     """Wide rows back to ``(book_id, price_key, price)``; an absent ``mtpl`` gives no row."""
     items = [f"named_struct('price_key', '{k}', 'price', {q(k)})" for k in CELLS]
     mtpl = f"CASE WHEN {q(MTPL)} IS NOT NULL THEN named_struct('price_key', '{MTPL}', 'price', {q(MTPL)}) END"
-    return grid.selectExpr("book_id", f"inline({_not_null_array([mtpl, *items])})")
+    return explode_structs(grid, ["book_id"], _not_null_array([mtpl, *items]), "price_key")
 
 
 def repair_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -347,5 +358,5 @@ def repair_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     grid = price_grid(prices)
     repaired_grid = apply_stages(grid)
     repaired = grid_to_long(repaired_grid).unionByName(accepted_unknown_rows(prices, grid))
-    fixes = repaired_grid.selectExpr("book_id", "inline(fixes)")
+    fixes = explode_structs(repaired_grid, ["book_id"], "fixes", "seq")
     return repaired, fixes, rejected_rows(prices)

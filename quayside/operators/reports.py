@@ -21,7 +21,10 @@ from quayside.operators.validation import STANDARD_CHECKS, Check, Validation
 def rejection_reasons(records: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """One row per failed check of each rejected row: record_id, error_key, error_message."""
     v = Validation(records, checks)
-    return records.filter(v.any_failed).select("record_id", F.inline(v.error_entries()))
+    # inline_outer: every row kept here has an entry, and unlike inline it does not
+    # make the optimizer add a second evaluation of the entry array as a filter.
+    entries = records.filter(v.any_failed).select("record_id", F.inline_outer(v.error_entries()))
+    return entries.filter(F.col("error_key").isNotNull())
 
 
 def rejection_rate_by_broker(records: DataFrame, brokers: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
