@@ -215,34 +215,17 @@ def price_clean_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-MAX_SWEEPS = 20
+MAX_SWEEPS = P.MAX_SWEEPS
+SWEEPS_PER_CHECKPOINT = P.SWEEPS_PER_CHECKPOINT
 
 
-def price_repair_until_stable(spark: SparkSession, tables_dir: str, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
-    """Repeat the sweep per book until one changes nothing or ``max_sweeps`` have run.
-
-    A sweep in which no condition holds leaves the book as it is, so every later sweep
-    holds no condition either; counting the sweeps that held gives the same answer as
-    stopping each book early. Each sweep's result is checkpointed, which keeps the
-    plan one sweep deep, and the loop ends early once no book changes.
-    """
+def price_repair_until_stable(spark: SparkSession, tables_dir: str, max_sweeps: int = MAX_SWEEPS,
+                              sweeps_per_checkpoint: int = SWEEPS_PER_CHECKPOINT) -> DataFrame:
+    """Repeat the sweep per book until one changes nothing or ``max_sweeps`` have run,
+    to find books the rules can never settle."""
     shared_root(spark)
-    df = P.price_grid(_prices(spark, tables_dir)).withColumns(
-        {"changing_sweeps": F.lit(0), "_last_held": F.lit(True)})
-    for _ in range(max_sweeps):
-        swept = P.apply_stages(df, log=None, held="_held")
-        df = swept.withColumns({
-            "changing_sweeps": F.col("changing_sweeps") + F.col("_held").cast("int"),
-            "_last_held": F.col("_held"),
-        }).drop("_held").checkpoint()
-        if not df.filter(F.col("_last_held")).limit(1).count():
-            break
-    return df.select(
-        "book_id",
-        F.col("changing_sweeps").cast("int").alias("changing_sweeps"),
-        (F.col("changing_sweeps") < F.lit(max_sweeps)).alias("stable"),
-        F.expr(P.violation_count_sql()).alias("violations_left"),
-    )
+    grid = P.price_grid(_prices(spark, tables_dir))
+    return P.repair_until_stable(grid, max_sweeps, sweeps_per_checkpoint)
 
 
 # Levels fitted on each axis, against the base levels limited_casco, compact and 100.

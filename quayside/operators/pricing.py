@@ -348,6 +348,45 @@ def grid_to_long(grid: DataFrame) -> DataFrame:
     return explode_structs(grid, ["book_id"], _not_null_array([mtpl, *items]), "price_key")
 
 
+# Longest run of sweeps per book, and sweeps applied between two checkpoints of the grid.
+MAX_SWEEPS = 20
+SWEEPS_PER_CHECKPOINT = 2
+
+
+def repair_until_stable(grid: DataFrame, max_sweeps: int = MAX_SWEEPS,
+                        sweeps_per_checkpoint: int = SWEEPS_PER_CHECKPOINT) -> DataFrame:
+    """Sweep every book until a sweep holds no condition or ``max_sweeps`` have run.
+
+    Returns book_id, changing_sweeps (sweeps in which some condition held), stable (a
+    sweep without a holding condition was reached) and violations_left.
+
+    A sweep in which no condition holds leaves the book as it is, so every later sweep
+    holds no condition either; counting the sweeps that held over all books gives the
+    same answer as stopping each book early. The grid is checkpointed (in the
+    session's checkpoint folder) every few sweeps, which keeps each plan short, and
+    the loop ends early once no book changes.
+    """
+    df = grid.withColumns({"changing_sweeps": F.lit(0), "_last_held": F.lit(True)})
+    done = 0
+    while done < max_sweeps:
+        for _ in range(min(sweeps_per_checkpoint, max_sweeps - done)):
+            swept = apply_stages(df, log=None, held="_held")
+            df = swept.withColumns({
+                "changing_sweeps": F.col("changing_sweeps") + F.col("_held").cast("int"),
+                "_last_held": F.col("_held"),
+            }).drop("_held")
+            done += 1
+        df = df.checkpoint()
+        if not df.filter(F.col("_last_held")).limit(1).count():
+            break
+    return df.select(
+        "book_id",
+        F.col("changing_sweeps").cast("int").alias("changing_sweeps"),
+        (F.col("changing_sweeps") < F.lit(max_sweeps)).alias("stable"),
+        F.expr(violation_count_sql()).alias("violations_left"),
+    )
+
+
 def repair_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One repair sweep over every readable book.
 

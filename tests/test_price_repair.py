@@ -137,3 +137,17 @@ def test_result_does_not_depend_on_partitioning(spark):
         results.append(sorted(tuple(r) for r in fixes.collect()))
     assert results[0] == results[1]
     assert len(results[0]) == 10 * 5 + 4 + 18 * 3
+
+
+def test_repair_until_stable(spark):
+    books = {
+        0: book(),
+        1: book(cc=EXAMPLE_C),
+        4: book(lc={"compact": (820, 600, 610)}),
+        5: book(lc={"compact": (390, 380, 370)}),
+    }
+    rows = [(bid, k, p) for bid, b in books.items() for k, p in b.items()]
+    df = spark.createDataFrame(rows, "book_id bigint, price_key string, price double")
+    got = {r.book_id: (r.changing_sweeps, r.stable, r.violations_left)
+           for r in P.repair_until_stable(P.price_grid(df), max_sweeps=6).collect()}
+    assert got == {0: (0, True, 0), 1: (1, True, 0), 4: (6, False, 1), 5: (6, False, 2)}
