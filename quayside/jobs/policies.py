@@ -166,6 +166,23 @@ def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.column_profile(_records(spark, tables_dir))
 
 
+# Scalar columns of the policy events with whether blanks apply to them.
+PROFILED_COLUMNS = (
+    ("record_id", False), ("policy_number", True), ("driver_age", False), ("plate_number", True),
+    ("broker_id", False), ("product", True), ("variant", True), ("deductible", False), ("premium", False),
+    ("event_ts", False), ("received_at", False), ("source_file", True), ("remarks", True),
+)
+
+COLUMN_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) - count({name}) AS BIGINT) AS nulls, "
+    + (f"CAST(count(*) FILTER (WHERE trim({name}, ' ') = '') AS BIGINT) AS blanks, " if text
+       else "CAST(0 AS BIGINT) AS blanks, ")
+    + f"CAST(count(DISTINCT {name}) AS BIGINT) AS distinct_values FROM policy_records"
+    for name, text in PROFILED_COLUMNS
+)
+
+
 def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejection counts and arrival span per landing file, to find bad deliveries."""
     return reports.source_file_quality(_records(spark, tables_dir))
