@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.rules import variant_is_number, variant_text
 from quayside.operators.joins import join_dimension
+from quayside.session import shared_root
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
@@ -76,7 +77,10 @@ def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
     raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-    splits = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    # One row per file split: computed once and kept in the checkpoint folder, so the
+    # files are scanned twice in all (here, and for the lines themselves).
+    shared_root(raw.sparkSession)
+    splits = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before")).checkpoint()
     numbered = join_dimension(raw, splits, ["_file", "_block"], "inner")
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     if root is not None:
