@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_date
 from quayside.operators import reports
-from quayside.operators.current import CURRENT_COLUMNS, merge_current
 from quayside.operators.fields import add_fields
 from quayside.operators.validation import STANDARD_CHECKS, Check, Validation, validation_counts as _counts
-from quayside.session import run_date, run_instant, table
+from quayside.session import fresh_dir, run_instant, table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,16 +124,19 @@ FROM policy_records GROUP BY record_id HAVING count(*) > 1
 """
 
 
-def policy_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of each policy: its latest accepted event.
+def policy_current_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current state of each policy: its latest accepted event, kept as a stored table.
 
-    The accepted events are merged day by day in arrival order into the stored
-    table; since a merge keeps the later event per policy, this equals one merge
-    of all accepted events, which is what runs here.
+    Accepted events are merged into the current-policy table below ``table_dir``
+    (a new version per merge). A merge keeps the later event per policy, so merging
+    the events day by day ends in the same table as merging them at once, which is
+    what runs here, and merging a day again changes nothing.
     """
-    records = _records(spark, tables_dir)
-    accepted = Validation(records, STANDARD_CHECKS).ok()
-    return merge_current(None, accepted).select(*CURRENT_COLUMNS)
+    from quayside.streaming.jobs import merge_batch_into_current, read_current_policies
+
+    table_dir = table_dir or fresh_dir(spark, "current-policies")
+    merge_batch_into_current(_records(spark, tables_dir), 0, table_dir)
+    return read_current_policies(spark, table_dir)
 
 
 POLICY_CURRENT_UPSERT_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import pricing as P
-from quayside.session import shared_root, table
+from quayside.session import fresh_dir, shared_root, table
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,11 +34,20 @@ g AS (SELECT d.book_id, d.price_key, d.price FROM d JOIN ok USING (book_id))
 """
 
 
-def price_book_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_book_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair every readable price book in one ordered sweep of the MTPL, casco, variant
-    and deductible rules; mtpl and unknown keys pass through unchanged."""
-    repaired, _fixes, _rejected = P.repair_prices(_prices(spark, tables_dir))
-    return repaired
+    and deductible rules; mtpl and unknown keys pass through unchanged.
+
+    Writes the repaired prices, the correction log and the rows of the books set
+    aside (with their reasons) as Parquet below ``out_dir``, leaving the input table
+    as it is, and returns the repaired prices as written.
+    """
+    out_dir = out_dir or fresh_dir(spark, "price-repair")
+    repaired, fixes, rejected = P.repair_prices(_prices(spark, tables_dir))
+    repaired.write.mode("overwrite").parquet(f"{out_dir}/repaired")
+    fixes.write.mode("overwrite").parquet(f"{out_dir}/fixes")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return spark.read.parquet(f"{out_dir}/repaired")
 
 
 def price_fix_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.rules import RULES
 from quayside.operators.fields import FIELD_FUNCTIONS, add_fields
@@ -166,6 +167,7 @@ class DataflowRun:
     datasets: dict[str, DataFrame] = field(default_factory=dict)
     written: list[tuple[str, str, int]] = field(default_factory=list)
     instant: _dt.datetime | None = None
+    source_rows: dict[str, int | None] = field(default_factory=dict)
 
 
 def run_dataflow(
@@ -193,16 +195,21 @@ def run_dataflow(
     given = dict(sources or {})
     total_writes = sum(len(sink["paths"]) for sink in flow["sinks"]) if write else 0
     read_files: list[DataFrame] = []
+    source_counts: list[tuple[str, Observation, int]] = []
     for source in flow["sources"]:
         if source["name"] in given:
-            run.datasets[source["name"]] = given[source["name"]]
+            df = given[source["name"]]
         else:
             df = read_source(spark, source, root)
-            if total_writes > 1:
-                # Parsing landed text is the costly part; parse once for every write.
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-                read_files.append(df)
-            run.datasets[source["name"]] = df
+        # Rows read are counted while the first write runs, not by a separate pass.
+        counter = Observation()
+        df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
+        source_counts.append((source["name"], counter, len(df.columns)))
+        if source["name"] not in given and total_writes > 1:
+            # Parsing landed text is the costly part; parse once for every write.
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            read_files.append(df)
+        run.datasets[source["name"]] = df
     for step in flow["transformations"]:
         params = step["params"]
         df = run.datasets[params["input"]]
@@ -227,6 +234,9 @@ def run_dataflow(
     finally:
         for df in [*persisted.values(), *read_files]:
             df.unpersist()
+    for source_name, counter, columns in source_counts:
+        log.info("source %s: %s rows, %d columns", source_name, counter.get.get("rows"), columns)
+        run.source_rows[source_name] = counter.get.get("rows")
     return run
 
 
