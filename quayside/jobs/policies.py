@@ -382,3 +382,25 @@ SELECT driver_age, CAST(count(*) AS BIGINT) AS rows, driver_age IS NULL AS fails
        driver_age IS NOT NULL AND (driver_age < 18 OR driver_age > 100) AS fails_valid_age
 FROM policy_records GROUP BY driver_age
 """
+
+
+def broker_rejection_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each broker's weekly rejected share against its own previous four weeks, to flag
+    deliveries that turned bad."""
+    return reports.broker_rejection_drift(_records(spark, tables_dir))
+
+
+BROKER_REJECTION_DRIFT_SQL = f"""
+WITH f AS ({STANDARD_FLAGS_SQL}),
+w AS (SELECT broker_id, CAST(date_trunc('week', CAST(received_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start,
+             count(*) AS rows, count(*) FILTER (WHERE f_plate OR f_age_null OR f_age OR f_policy) AS rejected
+      FROM f GROUP BY 1, 2)
+SELECT broker_id, week_start, CAST(rows AS BIGINT) AS rows, CAST(rejected AS BIGINT) AS rejected,
+       rejected / rows AS reject_rate, b_rej / b_rows AS baseline_rate, rejected / rows - b_rej / b_rows AS drift
+FROM (SELECT *,
+             sum(rejected) OVER (PARTITION BY broker_id ORDER BY week_start
+                                 RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS b_rej,
+             sum(rows) OVER (PARTITION BY broker_id ORDER BY week_start
+                             RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS b_rows
+      FROM w)
+"""

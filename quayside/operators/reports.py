@@ -203,3 +203,28 @@ def sample_per_group(pairs: DataFrame, group: str, item: str, k: int, seed: int)
     ranked = distinct.withColumn("_r", F.xxhash64(F.lit(seed), F.col(group), F.col(item)))
     w = Window.partitionBy(group).orderBy("_r", item)
     return ranked.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k).select(group, item)
+
+
+def week_start(day) -> F.Column:
+    """The Monday on or before a date (calendar arithmetic, no time zone involved)."""
+    return F.date_sub(F.next_day(day, "Mon"), 7)
+
+
+def broker_rejection_drift(records: DataFrame, weeks: int = 4, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
+    """Per broker and UTC arrival week: rows, rejected rows, rejected share, the share
+    over the broker's previous ``weeks`` calendar weeks, and the difference.
+
+    Rows are first counted per (broker, week), so the window that follows sees a
+    handful of rows per broker however many events a broker sends.
+    """
+    v = Validation(records, checks)
+    weekly = records.groupBy("broker_id", week_start(utc_date(F.col("received_at"))).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(v.any_failed).alias("rejected"))
+    day = F.unix_date("week_start")
+    w = Window.partitionBy("broker_id").orderBy(day).rangeBetween(-7 * weeks, -1)
+    baseline = F.sum("rejected").over(w) / F.sum("rows").over(w)
+    rate = F.col("rejected") / F.col("rows")
+    return weekly.select(
+        "broker_id", "week_start", "rows", "rejected", rate.alias("reject_rate"),
+        baseline.alias("baseline_rate"), (rate - baseline).alias("drift"),
+    )

@@ -24,6 +24,7 @@ CASES = [
     ("rule_not_empty_values", policies.RULE_NOT_EMPTY_VALUES_SQL),
     ("rule_valid_age_values", policies.RULE_VALID_AGE_VALUES_SQL),
     ("column_quality_profile", policies.COLUMN_QUALITY_PROFILE_SQL),
+    ("broker_rejection_drift", policies.BROKER_REJECTION_DRIFT_SQL),
 ]
 
 
