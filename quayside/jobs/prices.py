@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,16 @@ def price_book_repair(spark: SparkSession, tables_dir: str, out_dir: str | None
     as it is, and returns the repaired prices as written.
     """
     out_dir = out_dir or fresh_dir(spark, "price-repair")
-    repaired, fixes, rejected = P.repair_prices(_prices(spark, tables_dir))
-    repaired.write.mode("overwrite").parquet(f"{out_dir}/repaired")
-    fixes.write.mode("overwrite").parquet(f"{out_dir}/fixes")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    prices = _prices(spark, tables_dir)
+    # One row per book, shared by the three writes and released after them.
+    books = P.book_summary(prices).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        repaired, fixes, rejected = P.repair_prices(prices, books)
+        repaired.write.mode("overwrite").parquet(f"{out_dir}/repaired")
+        fixes.write.mode("overwrite").parquet(f"{out_dir}/fixes")
+        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    finally:
+        books.unpersist()
     return spark.read.parquet(f"{out_dir}/repaired")
 
 

@@ -128,9 +128,13 @@ ACCEPTED = "NOT (conflicting_price OR missing_cell OR bad_price)"
 REASONS_ARRAY = _not_null_array([f"CASE WHEN {r} THEN '{r}' END" for r in REJECT_REASONS])
 
 
-def price_grid(prices: DataFrame) -> DataFrame:
-    """Accepted books as one wide row: ``book_id``, ``mtpl`` and the 24 cells."""
-    return book_summary(prices).filter(ACCEPTED).select("book_id", *[F.col(q(k)) for k in KNOWN_KEYS])
+def price_grid(prices: DataFrame, books: DataFrame | None = None) -> DataFrame:
+    """Accepted books as one wide row: ``book_id``, ``mtpl`` and the 24 cells.
+
+    ``books`` may pass a :func:`book_summary` of ``prices`` that is already computed.
+    """
+    books = book_summary(prices) if books is None else books
+    return books.filter(ACCEPTED).select("book_id", *[F.col(q(k)) for k in KNOWN_KEYS])
 
 
 def rejected_books(prices: DataFrame) -> DataFrame:
@@ -140,9 +144,10 @@ def rejected_books(prices: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(prices: DataFrame) -> DataFrame:
+def rejected_rows(prices: DataFrame, books: DataFrame | None = None) -> DataFrame:
     """Input rows of rejected books with a ``reject_reason`` naming every reason."""
-    bad = book_summary(prices).filter(f"NOT ({ACCEPTED})").selectExpr(
+    books = book_summary(prices) if books is None else books
+    bad = books.filter(f"NOT ({ACCEPTED})").selectExpr(
         "book_id", f"array_join({REASONS_ARRAY}, ',') AS reject_reason"
     )
     return prices.join(bad, "book_id", "inner")
@@ -387,15 +392,17 @@ def repair_until_stable(grid: DataFrame, max_sweeps: int = MAX_SWEEPS,
     )
 
 
-def repair_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def repair_prices(prices: DataFrame, books: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One repair sweep over every readable book.
 
     Returns ``(repaired, fixes, rejected)``: the repaired long table (mtpl and unknown
     keys unchanged), one row per correction, and the rows of books set aside with
-    their reasons. The input is not changed.
+    their reasons. The input is not changed. ``books`` may pass a computed
+    :func:`book_summary` of ``prices`` for the three results to share.
     """
-    grid = price_grid(prices)
+    books = book_summary(prices) if books is None else books
+    grid = price_grid(prices, books)
     repaired_grid = apply_stages(grid)
     repaired = grid_to_long(repaired_grid).unionByName(accepted_unknown_rows(prices, grid))
     fixes = explode_structs(repaired_grid, ["book_id"], "fixes", "seq")
-    return repaired, fixes, rejected_rows(prices)
+    return repaired, fixes, rejected_rows(prices, books)
