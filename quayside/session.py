@@ -45,10 +45,12 @@ def shared_root(spark: SparkSession) -> str:
     on a cluster an unset value is an error, since a machine-local folder would
     not be visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context_dir
+    if root and not context_dir:
+        # Configured for the application but not yet registered with the context.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -56,16 +58,17 @@ def shared_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="quayside-")
-        spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
+    if root.startswith("file:"):
+        root = "/" + root.removeprefix("file:").lstrip("/")
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one run of one job."""
     path = f"{shared_root(spark)}/quayside-{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if path.startswith("/"):
+        os.makedirs(path, exist_ok=True)
     return path
 
 
