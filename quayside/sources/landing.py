@@ -263,3 +263,24 @@ def csv_records(lines: DataFrame, columns: tuple[str, ...] = CSV_FIELDS) -> Data
 def csv_header_names(lines: DataFrame) -> DataFrame:
     """Distinct header names over all files, one row each."""
     return lines.filter(F.col("line_no") == 1).select(F.explode(csv_fields(F.col("line"))).alias("name")).distinct()
+
+
+def csv_header_layout(lines: DataFrame) -> DataFrame:
+    """Per landing date and header name: files carrying it and its 1-based positions,
+    and whether either differs from the previous landing date present in the data."""
+    headers = lines.filter(F.col("line_no") == 1).select(
+        landing_date(F.col("file_path")).alias("landing_date"), "file_path",
+        F.posexplode(csv_fields(F.col("line"))).alias("pos", "column_name"),
+    ).filter(F.col("landing_date").isNotNull() & F.col("column_name").isNotNull())
+    per_day = headers.groupBy("landing_date", "column_name").agg(
+        F.count_distinct("file_path").alias("files"),
+        F.array_sort(F.collect_set((F.col("pos") + 1).cast("int"))).alias("positions"),
+    )
+    dates = per_day.select("landing_date").distinct().withColumn(
+        "previous_date", F.lag("landing_date").over(Window.orderBy("landing_date")))
+    previous = per_day.select(F.col("landing_date").alias("previous_date"), "column_name",
+                              F.col("positions").alias("previous_positions"))
+    joined = per_day.join(dates, "landing_date").join(previous, ["previous_date", "column_name"], "left")
+    changed = F.col("previous_date").isNotNull() & (
+        F.col("previous_positions").isNull() | (F.col("previous_positions") != F.col("positions")))
+    return joined.select("landing_date", "column_name", "files", "positions", changed.alias("changed"))

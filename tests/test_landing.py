@@ -171,3 +171,24 @@ def test_json_ages_are_judged_as_sent(spark):
         1: ["driver_age__validAge"], 2: [], 3: ["driver_age__validAge"], 4: ["driver_age__validAge"],
         5: ["driver_age__notNull", "plate_number__notEmpty"], 6: ["driver_age__validAge"], 7: [],
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_csv_header_drift_matches_sql(spark, scale):
+    from quayside.jobs.landing import CSV_HEADER_DRIFT_SQL, csv_header_drift
+    from tests.conftest import assert_same_rows, duck
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(csv_header_drift(spark, tables), duck(tables).execute(CSV_HEADER_DRIFT_SQL))
+
+
+def test_csv_header_drift_flags_reordered_columns(spark):
+    # Made-up header lines of two landing days; the second day moves a column.
+    rows = [("x/2026-01-01/a.csv", 1, "policy_number,driver_age"), ("x/2026-01-01/b.csv", 1, "policy_number,driver_age"),
+            ("x/2026-01-02/c.csv", 1, "driver_age,policy_number,remarks")]
+    df = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    got = {(str(r.landing_date), r.column_name): (r.files, list(r.positions), r.changed)
+           for r in L.csv_header_layout(df).collect()}
+    assert got == {("2026-01-01", "policy_number"): (2, [1], False), ("2026-01-01", "driver_age"): (2, [2], False),
+                   ("2026-01-02", "driver_age"): (1, [1], True), ("2026-01-02", "policy_number"): (1, [2], True),
+                   ("2026-01-02", "remarks"): (1, [3], True)}
