@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from quayside.operators import pricing as P
 
 # The worked example book: mtpl 400 and limited casco / casco prices per variant for
