@@ -83,3 +83,26 @@ def test_run_from_files_to_files(spark):
     assert {r.ingestion_dt for r in ko} == {r.ingestion_dt for r in spark.read.json(f"{root}/out/ok").collect()}
     with pytest.raises(ValueError):
         run_dataflow(spark, _doc(**{"sinks.0.saveMode": "upsert"}), "motor-ingestion", root=root)
+
+
+def test_csv_source_to_csv_sink(spark):
+    # Made-up CSV exports for the test: two files with different column orders, a
+    # quoted comma, a line with a field missing and an empty line.
+    root = tempfile.mkdtemp(prefix="flow-csv-")
+    folder = f"{root}/in/2026-02-01"
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w") as fh:
+        fh.write("policy_number,driver_age,plate_number\nP1,30,A\nP2, 17 ,\"B,1\"\n\nP3,40\n")
+    with open(f"{folder}/b.csv", "w") as fh:
+        fh.write("plate_number,policy_number,driver_age\nC,P4,n/a\n  ,P5,50\n")
+    doc = _doc(**{"sources.0.path": "in", "sources.0.format": "csv", "sinks.0.format": "CSV", "sinks.1.format": "csv"})
+    run = run_dataflow(spark, doc, "motor-ingestion", root=root)
+    assert sorted(run.written) == [("raw-ko", "output/discards/motor_policy", 3), ("raw-ok", "output/events/motor_policy", 2)]
+    ok = spark.read.option("header", "true").csv(f"{root}/output/events/motor_policy").collect()
+    assert sorted(r.policy_number for r in ok) == ["P1", "P4"]
+    ko = {r.policy_number: r.validation_errors
+          for r in spark.read.option("header", "true").option("multiLine", "true").csv(
+              f"{root}/output/discards/motor_policy").collect()}
+    assert set(ko) == {"P2", None, "P5"}
+    assert json.loads(ko["P2"]) == {"driver_age__validAge": "Field 'driver_age' failed rule 'validAge'"}
+    assert json.loads(ko["P5"]) == {"plate_number__notEmpty": "Field 'plate_number' failed rule 'notEmpty'"}
