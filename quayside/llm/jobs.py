@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import passages, simhash, suffix_tree
+from quayside.llm import conversations, mixing, passages, quality, simhash, suffix_tree, token_counts
 from quayside.session import table
 
 
@@ -23,3 +25,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-copy group of every document, by fingerprints of four-word shingles within 4 bits."""
     return simhash.near_copies(table(spark, tables_dir, "documents"))
+
+
+def language_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basic counts of every document, and whether its characters and words look like ordinary language."""
+    return quality.judge(table(spark, tables_dir, "documents"))
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document in the vocabulary ``byte_bpe_50k.json`` of the folder ``TOKENIZER_DIR``."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), vocabulary)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of 150% of all words, with sources weighing 3, 1 and 2 in turn."""
+    mixed = mixing.mix(table(spark, tables_dir, "documents"), F.array("source"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.copies")
+
+
+def training_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation that isn't the beginning of a longer one, as one text."""
+    return conversations.maximal_conversations(table(spark, tables_dir, "conversations"))
