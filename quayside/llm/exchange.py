@@ -39,15 +39,17 @@ def in_blocks(docs: DataFrame, id: str, text: str, block_bytes: int, **more: Col
 
 
 def packed(values: np.ndarray, ordered: bool = False) -> bytes:
-    """Numbers as bytes, equal places together, so that small numbers compress well."""
+    """Numbers as compressed bytes, equal places together; for ``ordered`` ones, the steps between them."""
     if ordered:
         values = np.diff(values, prepend=values.dtype.type(0))
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    places = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return pa.compress(places, codec="zstd", asbytes=True)
 
 
-def unpacked(data: bytes, dtype: type, ordered: bool = False) -> np.ndarray:
+def unpacked(data: bytes, count: int, dtype: type, ordered: bool = False) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
+    places = np.frombuffer(pa.decompress(data, count * width, codec="zstd"), np.uint8)
+    values = np.ascontiguousarray(places.reshape(width, -1).T).view(dtype).ravel()
     return np.cumsum(values, dtype=dtype) if ordered else values
 
 
@@ -73,23 +75,26 @@ def merged(asked: pa.Table, *types: type) -> tuple[np.ndarray, ...]:
     """The keys that all blocks sent to a range, one after the other, and the values with them."""
     columns = []
     for name, kind in zip(COLUMNS, (np.uint64, *types)):
-        columns.append(np.concatenate([unpacked(x, kind, name == "a") for x in asked[name].to_pylist()]))
+        columns.append(np.concatenate([unpacked(x, n, kind, name == "a") for x, n in zip(asked[name].to_pylist(), asked["size"].to_pylist())]))
     return tuple(columns)
 
 
-def answers(asked: pa.Table, *values: np.ndarray) -> pa.Table:
-    """``values`` lie in the order of ``merged``; each block gets its own part back."""
+def answers(asked: pa.Table, *values: np.ndarray, steady: bool = False) -> pa.Table:
+    """``values`` lie in the order of ``merged``; each block gets its own part back.
+
+    ``steady`` values often equal the one before, and are sent as steps.
+    """
     cuts = np.cumsum([0, *asked["size"].to_pylist()])
     data = {k: asked[k].to_pylist() for k in ("step", "block", "bucket", "size")}
     for name, column in zip(COLUMNS, values):
-        data[name] = [packed(column[a:b]) for a, b in zip(cuts, cuts[1:])]
+        data[name] = [packed(column[a:b], steady) for a, b in zip(cuts, cuts[1:])]
     return as_packed(data)
 
 
-def answered(got: pa.Table, step: int, *types: type) -> tuple[np.ndarray, ...]:
+def answered(got: pa.Table, step: int, *types: type, steady: bool = False) -> tuple[np.ndarray, ...]:
     """A block's answers of one step, in the order of its sorted keys."""
     rows = sorted((r for r in got.to_pylist() if r["step"] == step), key=lambda r: r["bucket"])
-    return tuple(np.concatenate([np.zeros(0, kind), *(unpacked(r[name], kind) for r in rows)]) for name, kind in zip(COLUMNS, types))
+    return tuple(np.concatenate([np.zeros(0, kind), *(unpacked(r[name], r["size"], kind, steady) for r in rows)]) for name, kind in zip(COLUMNS, types))
 
 
 def ask(blocks: DataFrame, got: DataFrame | None, question: Callable[[int, pa.Table, pa.Table | None], pa.Table], answer: Callable[[pa.Table], pa.Table]) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import conversations, mixing, passages, quality, simhash, suffix_tree, token_counts
+from quayside.llm import conversations, lines, mixing, passages, quality, simhash, suffix_tree, templates, token_counts
 from quayside.session import table
 
 
@@ -47,3 +47,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation that isn't the beginning of a longer one, as one text."""
     return conversations.maximal_conversations(table(spark, tables_dir, "conversations"))
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that it shares, in order, with earlier ones."""
+    return lines.remove_shared_lines(table(spark, tables_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark questions that documents hold, word for word or with other values."""
+    return templates.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -62,6 +62,7 @@ def judge(
     judged_words: int = 50,
     class_distance: float = 0.19,
     word_distance: float = 0.305,
+    keep: str | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, basic counts, both distances, ``base_failed`` and ``kept``.
 
@@ -69,17 +70,18 @@ def judge(
     ``most_repeated`` percent of them in repeated five-word windows. A text that passes is kept
     unless it has at least ``judged_words`` words and one of its distances is above its limit.
     NULL texts count as empty; distances are NULL for texts without words. Repeated rows are
-    judged alike; other columns are ignored.
+    judged alike; other columns are ignored, but for the one named ``keep``, which is passed on
+    in place of ``doc_id``.
     """
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    docs = docs.select(F.col(id).cast("long").alias("doc_id"), text.alias("text"))
+    docs = docs.select(F.col(keep).alias(keep) if keep else F.col(id).cast("long").alias("doc_id"), text.alias("text"))
     docs = docs.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     docs = docs.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)))
     docs = with_repeats(docs)
     listed = sorted({w for shares in WORD_SHARES.values() for w in shares})
     docs = docs.withColumn("common", F.filter(F.transform("words", F.lower), lambda w: w.isin(listed)))
     docs = docs.select(
-        "doc_id",
+        keep or "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -102,6 +104,6 @@ def judge(
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     far = (F.col("n_words") >= judged_words) & ((F.col("class_distance") > class_distance) | (F.col("word_distance") > word_distance))
     docs = docs.withColumn("base_failed", failed).withColumn("kept", ~failed & ~far)
-    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
+    columns = (keep or "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
     # As one generated row, so that a caller's filter isn't moved into the expressions above, where it would work them out again for every word.
     return docs.select(F.inline_outer(F.array(F.struct(*columns))))

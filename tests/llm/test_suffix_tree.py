@@ -41,6 +41,8 @@ def plain(rows, depth, least_gain):
         for s, c in [x for x in follow.items() if len(x[0]) == n]:
             if count(s) < 2 or c.total() < 2 or any(count(s[:k]) < 2 for k in range(1, n)):
                 continue
+            if s[1:] in states and len(follow[s[1:]]) == 1:
+                continue
             gain = 0
             for w, k in c.items():
                 q, kinds = p(s, w, n - 1), len(c) - (k == 1)
