@@ -28,6 +28,8 @@ BLOCK_BYTES = 16 << 20
 #: Packed rows carry up to five columns of numbers; what each one means is up to the caller.
 PACKED = "step int, block int, bucket int, size long, a binary, b binary, c binary, d binary, e binary"
 COLUMNS = "abcde"
+#: Stands for a missing document id, which comes after all others.
+NO_ID = np.iinfo(np.int64).max
 
 
 def in_blocks(docs: DataFrame, id: str, text: str, block_bytes: int, **more: Column) -> tuple[DataFrame, int]:
@@ -97,6 +99,24 @@ def answered(got: pa.Table, step: int, *types: type, steady: bool = False) -> tu
     return tuple(np.concatenate([np.zeros(0, kind), *(unpacked(r[name], r["size"], kind, steady) for r in rows)]) for name, kind in zip(COLUMNS, types))
 
 
+def first_holders(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the smallest and the largest id that hold each."""
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], owners[starts], owners[np.append(starts[1:], len(keys))[: len(starts)] - 1]
+
+
+def held_by_several(asked: pa.Table) -> pa.Table:
+    """Answers whether documents with different ids hold a key, given its ``first_holders`` in each block."""
+    keys, low, high = merged(asked, np.int64, np.int64)
+    distinct, place = np.unique(keys, return_inverse=True)
+    least, most = np.full(len(distinct), NO_ID), np.full(len(distinct), np.iinfo(np.int64).min)
+    np.minimum.at(least, place, low)
+    np.maximum.at(most, place, high)
+    return answers(asked, (least < most)[place])
+
+
 def ask(blocks: DataFrame, got: DataFrame | None, question: Callable[[int, pa.Table, pa.Table | None], pa.Table], answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Answers for every block to what ``question(block, documents, earlier answers)`` asks."""
     asked = tell(blocks, got, question, PACKED)

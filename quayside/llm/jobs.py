@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import conversations, lines, mixing, passages, quality, simhash, suffix_tree, templates, token_counts
+from quayside.llm import byte_runs, conversations, lines, mixing, passages, quality, simhash, suffix_tree, templates, token_counts
 from quayside.session import table
 
 
@@ -57,3 +57,8 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark questions that documents hold, word for word or with other values."""
     return templates.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that are left without runs of 50 bytes from earlier documents."""
+    return byte_runs.remove_repeated_bytes(table(spark, tables_dir, "documents")).drop("kept")

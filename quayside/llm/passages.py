@@ -20,10 +20,10 @@ from quayside.llm import exchange, text
 
 #: Residues modulo 31 among which every difference modulo 31 occurs exactly once.
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
-NO_ID = np.iinfo(np.int64).max
+NO_ID = exchange.NO_ID
 
 
-def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", column: str = "text", length: int = 50, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", column: str = "text", length: int = 50, block_bytes: int = exchange.BLOCK_BYTES // 2) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text``.
 
     A word goes if a window of ``length`` words over it also starts in a document with a
@@ -60,30 +60,15 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", column: str =
         whole = whole[holds[whole]]
         return whole, text.span_hashes(codes, whole, whole + length)
 
-    def first_holders(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct keys, and the smallest and the largest id that hold each."""
-        order = np.lexsort((owners, keys))
-        keys, owners = keys[order], owners[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-        return keys[starts], owners[starts], owners[np.r_[starts[1:] - 1, len(keys) - 1][: len(starts)]]
-
     def ask_anchors(block: int, table: pa.Table, got: None) -> pa.Table:
         _, _, found, codes, owner = hashed(table)
         starts, keys = anchors(codes, found.offsets)
-        return exchange.questions(0, block, count, *first_holders(keys, owner[starts]))
-
-    def shared_anchors(asked: pa.Table) -> pa.Table:
-        keys, low, high = exchange.merged(asked, np.int64, np.int64)
-        distinct, place = np.unique(keys, return_inverse=True)
-        least, most = np.full(len(distinct), NO_ID), np.full(len(distinct), np.iinfo(np.int64).min)
-        np.minimum.at(least, place, low)
-        np.maximum.at(most, place, high)
-        return exchange.answers(asked, (least < most)[place])
+        return exchange.questions(0, block, count, *exchange.first_holders(keys, owner[starts]))
 
     def ask_windows(block: int, table: pa.Table, got: pa.Table) -> pa.Table:
         _, _, found, codes, owner = hashed(table)
         starts, keys = candidates(codes, found.offsets, exchange.answered(got, 0, bool)[0])
-        return exchange.questions(1, block, count, *first_holders(keys, owner[starts])[:2])
+        return exchange.questions(1, block, count, *exchange.first_holders(keys, owner[starts])[:2])
 
     def first_owners(asked: pa.Table) -> pa.Table:
         keys, low = exchange.merged(asked, np.int64)
@@ -108,6 +93,6 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", column: str =
             "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
         })
 
-    shared = exchange.ask(blocks, None, ask_anchors, shared_anchors)
+    shared = exchange.ask(blocks, None, ask_anchors, exchange.held_by_several)
     owners = exchange.ask(blocks, shared, ask_windows, first_owners)
     return exchange.tell(blocks, shared.unionAll(owners), cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")

@@ -90,18 +90,22 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts] + length)
 
 
-def word_hashes(data: np.ndarray, found: Words, piece: int = 1 << 20) -> np.ndarray:
-    """A hash of each word, worked out over ``piece`` bytes at a time to keep memory small."""
-    hashes = np.empty(len(found.starts), np.uint64)
+def local_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 19) -> np.ndarray:
+    """``span_hashes`` of short spans sorted by start, over ``piece`` bytes at a time to keep memory small."""
+    hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(hashes):
-        first = found.starts[at]
-        end = max(at + 1, int(np.searchsorted(found.starts, first + piece)))
-        hashes[at:end] = span_hashes(data[first : found.ends[end - 1]], found.starts[at:end] - first, found.ends[at:end] - first)
+        first = starts[at]
+        end = max(at + 1, int(np.searchsorted(starts, first + piece)))
+        hashes[at:end] = span_hashes(data[first : ends[at:end].max()], starts[at:end] - first, ends[at:end] - first)
         at = end
     return hashes
 
 
+def word_hashes(data: np.ndarray, found: Words) -> np.ndarray:
+    return local_hashes(data, found.starts, found.ends)
+
+
 def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     """Every position from which ``length`` consecutive items lie in one document."""
     counts = np.diff(offsets)
