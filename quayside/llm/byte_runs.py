@@ -20,6 +20,8 @@ from quayside.llm import exchange, text
 from quayside.llm.suffix_array import suffix_array
 
 ANCHOR = 20
+#: Shards for each block of documents; a suffix array needs some hundred times the bytes of its text.
+SHARDS = 8
 NO_ID = exchange.NO_ID
 
 
@@ -132,7 +134,7 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "te
     def ask_runs(block: int, table: pa.Table, got: pa.Table) -> pa.Table:
         data, _, _, _, keys, starts, ends, _, example, least = surroundings(table, got)
         sizes = (ends - starts)[example]
-        asked = exchange.questions(1, block, count, keys, sizes.astype(np.int32), least)
+        asked = exchange.questions(1, block, SHARDS * count, keys, sizes.astype(np.int32), least)
         cuts = np.cumsum(np.append(0, sizes))[np.cumsum([0, *asked["size"].to_pylist()])]
         around = data[ranges(starts[example], sizes)]
         sent = [exchange.packed(around[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -153,11 +155,11 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "te
         runs = np.maximum(sizes[example] - length + 1, 0)
         said = own[ranges((np.cumsum(runs) - runs)[kind], runs[kind])]
         cuts = np.cumsum(np.append(0, runs[kind]))[rows]
-        return exchange.answers(asked.set_column(asked.column_names.index("size"), "size", pa.array(np.diff(cuts))), said, steady=True)
+        return exchange.answers(asked.set_column(asked.column_names.index("size"), "size", pa.array(np.diff(cuts))), said, steady="a")
 
     def cut(block: int, table: pa.Table, got: pa.Table) -> pa.Table:
         data, offsets, ids, doc, _, starts, ends, kind, example, _ = surroundings(table, got)
-        first = exchange.answered(got, 1, np.int64, steady=True)[0]
+        first = exchange.answered(got, 1, np.int64, steady="a")[0]
         runs = np.maximum((ends - starts)[example] - length + 1, 0)
         own = runs[kind]
         least = first[ranges((np.cumsum(runs) - runs)[kind], own)]

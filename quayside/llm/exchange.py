@@ -40,19 +40,25 @@ def in_blocks(docs: DataFrame, id: str, text: str, block_bytes: int, **more: Col
     return chosen.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count
 
 
-def packed(values: np.ndarray, ordered: bool = False) -> bytes:
-    """Numbers as compressed bytes, equal places together; for ``ordered`` ones, the steps between them."""
-    if ordered:
+def packed(values: np.ndarray, steps: np.ufunc | None = None) -> bytes:
+    """Numbers as compressed bytes, equal places together.
+
+    ``steps`` says how each number is told from the one before: by ``np.add`` for sorted numbers,
+    by ``np.bitwise_xor`` for those that often stay the same.
+    """
+    if steps is np.add:
         values = np.diff(values, prepend=values.dtype.type(0))
+    elif steps:
+        values = values ^ np.append(values.dtype.type(0), values[:-1])[: len(values)]
     places = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
     return pa.compress(places, codec="zstd", asbytes=True)
 
 
-def unpacked(data: bytes, count: int, dtype: type, ordered: bool = False) -> np.ndarray:
+def unpacked(data: bytes, count: int, dtype: type, steps: np.ufunc | None = None) -> np.ndarray:
     width = np.dtype(dtype).itemsize
     places = np.frombuffer(pa.decompress(data, count * width, codec="zstd"), np.uint8)
     values = np.ascontiguousarray(places.reshape(width, -1).T).view(dtype).ravel()
-    return np.cumsum(values, dtype=dtype) if ordered else values
+    return steps.accumulate(values) if steps else values
 
 
 def questions(step: int, block: int, buckets: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
@@ -61,7 +67,7 @@ def questions(step: int, block: int, buckets: int, keys: np.ndarray, *values: np
     cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
     rows = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     data = {"step": [step] * buckets, "block": [block] * buckets, "bucket": [i for i, _ in rows], "size": [s.stop - s.start for _, s in rows]}
-    data["a"] = [packed(keys[s], ordered=True) for _, s in rows]
+    data["a"] = [packed(keys[s], np.add) for _, s in rows]
     for name, column in zip(COLUMNS[1:], values):
         data[name] = [packed(column[s]) for _, s in rows]
     return as_packed(data)
@@ -77,26 +83,26 @@ def merged(asked: pa.Table, *types: type) -> tuple[np.ndarray, ...]:
     """The keys that all blocks sent to a range, one after the other, and the values with them."""
     columns = []
     for name, kind in zip(COLUMNS, (np.uint64, *types)):
-        columns.append(np.concatenate([unpacked(x, n, kind, name == "a") for x, n in zip(asked[name].to_pylist(), asked["size"].to_pylist())]))
+        columns.append(np.concatenate([unpacked(x, n, kind, np.add if name == "a" else None) for x, n in zip(asked[name].to_pylist(), asked["size"].to_pylist())]))
     return tuple(columns)
 
 
-def answers(asked: pa.Table, *values: np.ndarray, steady: bool = False) -> pa.Table:
+def answers(asked: pa.Table, *values: np.ndarray, steady: str = "") -> pa.Table:
     """``values`` lie in the order of ``merged``; each block gets its own part back.
 
-    ``steady`` values often equal the one before, and are sent as steps.
+    ``steady`` names the columns whose values often equal the one before.
     """
     cuts = np.cumsum([0, *asked["size"].to_pylist()])
     data = {k: asked[k].to_pylist() for k in ("step", "block", "bucket", "size")}
     for name, column in zip(COLUMNS, values):
-        data[name] = [packed(column[a:b], steady) for a, b in zip(cuts, cuts[1:])]
+        data[name] = [packed(column[a:b], np.bitwise_xor if name in steady else None) for a, b in zip(cuts, cuts[1:])]
     return as_packed(data)
 
 
-def answered(got: pa.Table, step: int, *types: type, steady: bool = False) -> tuple[np.ndarray, ...]:
+def answered(got: pa.Table, step: int, *types: type, steady: str = "") -> tuple[np.ndarray, ...]:
     """A block's answers of one step, in the order of its sorted keys."""
     rows = sorted((r for r in got.to_pylist() if r["step"] == step), key=lambda r: r["bucket"])
-    return tuple(np.concatenate([np.zeros(0, kind), *(unpacked(r[name], r["size"], kind, steady) for r in rows)]) for name, kind in zip(COLUMNS, types))
+    return tuple(np.concatenate([np.zeros(0, kind), *(unpacked(r[name], r["size"], kind, np.bitwise_xor if name in steady else None) for r in rows)]) for name, kind in zip(COLUMNS, types))
 
 
 def first_holders(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,8 +4,8 @@ The tree predicts a word from the longest suffix of the words before it that is
 A context becomes a state only if its own next-word counts predict the training text
 better than the shorter suffix does, judged with each occurrence left out in turn, so
 that chance counts of common words don't pass. States smooth their counts with the
-shorter suffix, down to single-word frequencies. Longer contexts are looked at only
-where the shorter ones occurred at least twice.
+shorter suffix, down to single-word frequencies. A longer context is looked at only if
+it occurred at least twice and the shorter suffix leaves the next word open.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from quayside.llm import exchange, text
 
 #: Stands for the end of a document, which is predicted like a word.
 END = np.uint64(0x5EED0FE4D0FD0C5)
+#: Contexts are told apart by 48 bits, which keeps the shuffle small.
+CONTEXT = np.uint64(0xFFFFFFFFFFFF0000)
+#: For the test, the shorter suffix's log10 probabilities are sent in steps of a sixteenth.
+STEP = 16
 SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -55,7 +59,7 @@ def score_texts(
 
     def contexts(codes: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pairs of a context and its next word, sorted by context, and the pair of each position."""
-        before, following = text.span_hashes(codes, at - length, at), codes[at].astype(np.uint32)
+        before, following = text.span_hashes(codes, at - length, at) & CONTEXT, codes[at].astype(np.uint32)
         order = np.lexsort((following, before))
         before, following = before[order], following[order]
         new = np.ones(len(at), bool)
@@ -64,28 +68,30 @@ def score_texts(
         place[order] = np.cumsum(new) - 1
         return before[new], following[new], place, order[new]
 
-    def predicted(codes: np.ndarray, cuts: np.ndarray, got: pa.Table, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-        """Per token: its log10 probability with contexts shorter than ``levels``, how often the last of
-        these was followed by it in training, and its own count; then the totals of tokens and distinct words."""
+    def predicted(codes: np.ndarray, cuts: np.ndarray, got: pa.Table, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple]:
+        """Per token: its log10 probability with contexts shorter than ``levels``, how often the last of these
+        was followed by it in training, whether its state only knows one next word, and its own count; then
+        the totals of tokens and distinct words."""
         _, place = np.unique(codes, return_inverse=True)
         known = exchange.answered(got, 0, np.uint32)[0][place].astype(np.int64)
         sums = np.sum([np.frombuffer(r["e"], np.int64) for r in got.to_pylist() if r["step"] == 0], axis=0)
         score = np.log10((known + 1) / (sums[0] + sums[1] + 1))
-        seen = known
+        seen, settled = known, np.zeros(len(codes), bool)
         for length in range(1, levels):
-            at = repeated(cuts, seen, length)
+            at = repeated(cuts, seen, settled, length)
             pair = contexts(codes, at, length)[2]
-            hits, total, kinds = (x[pair].astype(np.int64) for x in exchange.answered(got, length, np.uint32, np.uint32, np.uint32))
+            hits, total, kinds = (x[pair].astype(np.int64) for x in exchange.answered(got, length, np.uint32, np.uint32, np.uint32, steady="bc"))
             state = kinds > 0
+            settled[at] = kinds == 1
             score[at[state]] = np.log10((hits + kinds * 10 ** score[at])[state] / (total + kinds)[state])
             seen = np.zeros(len(codes), np.int64)
             seen[at] = hits
-        return score, seen, known, tuple(sums)
+        return score, seen, settled, known, tuple(sums)
 
-    def repeated(cuts: np.ndarray, seen: np.ndarray, length: int) -> np.ndarray:
-        """Positions that follow ``length`` words which occur together twice or more in training."""
+    def repeated(cuts: np.ndarray, seen: np.ndarray, settled: np.ndarray, length: int) -> np.ndarray:
+        """Positions after ``length`` words which occur together twice or more in training, unless settled."""
         position = np.arange(cuts[-1]) - np.repeat(cuts[:-1], np.diff(cuts))
-        return np.flatnonzero((position >= length) & (np.r_[0, seen[:-1]] > 1))
+        return np.flatnonzero((position >= length) & (np.r_[0, seen[:-1]] > 1) & ~settled)
 
     def ask_words(block: int, table: pa.Table, got: None) -> pa.Table:
         codes, _, trains = tokens(table)
@@ -103,16 +109,16 @@ def score_texts(
     def ask_contexts(length: int):
         def question(block: int, table: pa.Table, got: pa.Table) -> pa.Table:
             codes, cuts, trains = tokens(table)
-            score, seen, _, _ = predicted(codes, cuts, got, length)
-            at = repeated(cuts, seen, length)
+            score, seen, settled, _, _ = predicted(codes, cuts, got, length)
+            at = repeated(cuts, seen, settled, length)
             before, following, pair, example = contexts(codes, at, length)
             counts = np.bincount(pair[trains[at]], minlength=len(before)).astype(np.uint32)
-            return exchange.questions(length, block, count, before, following, counts, score[at[example]].astype(np.float16))
+            return exchange.questions(length, block, count, before, following, counts, np.minimum(255, np.rint(-STEP * score[at[example]])).astype(np.uint8))
 
         return question
 
     def test_contexts(asked: pa.Table) -> pa.Table:
-        before, following, counts, shorter = exchange.merged(asked, np.uint32, np.uint32, np.float16)
+        before, following, counts, shorter = exchange.merged(asked, np.uint32, np.uint32, np.uint8)
         order = np.lexsort((following, before))
         context, symbol = before[order], following[order]
         new_context = np.r_[True, context[1:] != context[:-1]][: len(order)]
@@ -123,19 +129,22 @@ def score_texts(
         total = np.bincount(state, hits).astype(np.int64)
         kinds = np.bincount(state, hits > 0).astype(np.int64)
         # The counts and the kinds of next words that are left without one occurrence of the pair.
-        parent = 10 ** shorter[order][new_pair].astype(np.float64)
+        parent = 10 ** (shorter[order][new_pair] / -STEP)
         others = kinds[state] - (hits == 1)
         with np.errstate(divide="ignore", invalid="ignore"):
             left = (hits - 1 + others * parent) / (total[state] - 1 + others)
             gain = np.bincount(state, np.where((hits > 0) & (total[state] > 1), hits * np.log(left / parent), 0))
         kinds[~(gain > least_gain)] = 0
+        total[kinds == 0] = 0
+        # Outside states it only matters whether a pair occurs twice; small numbers travel better.
+        hits = np.where(kinds[state] > 0, hits, np.minimum(hits, 2))
         place = np.empty(len(order), np.int64)
         place[order] = pair
-        return exchange.answers(asked, *(x.astype(np.uint32)[place] for x in (hits, total[state], kinds[state])))
+        return exchange.answers(asked, *(x.astype(np.uint32)[place] for x in (hits, total[state], kinds[state])), steady="bc")
 
     def score(block: int, table: pa.Table, got: pa.Table) -> pa.Table:
         codes, cuts, _ = tokens(table)
-        scores, _, known, (total, distinct) = predicted(codes, cuts, got, depth + 1)
+        scores, _, _, known, (total, distinct) = predicted(codes, cuts, got, depth + 1)
         base = np.log10((known + 1) / (total + distinct + 1))
         sums = lambda x: np.add.reduceat(x, cuts[:-1])
         return pa.table({
