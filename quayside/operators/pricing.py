@@ -65,9 +65,9 @@ def half_even(x: str) -> str:
 
 
 def number_text(x: str) -> str:
-    """A price as text: whole numbers without a fraction, others as the shortest decimal."""
-    return (f"CASE WHEN {x} = floor({x}) AND abs({x}) < 1.0E15D "
-            f"THEN CAST(CAST({x} AS BIGINT) AS STRING) ELSE CAST({x} AS STRING) END")
+    """A price as text: whole numbers without a fraction, others as the shortest plain decimal."""
+    plain = f"CAST(TRY_CAST(CAST({x} AS STRING) AS DECIMAL(38, 16)) AS STRING)"
+    return f"coalesce(rtrim('.', rtrim('0', {plain})), CAST({x} AS STRING))"
 
 
 def _not_null_array(items: Sequence[str]) -> str:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.dates import hours_between, utc_date
-from quayside.operators.joins import join_dimension
 from quayside.operators.validation import STANDARD_CHECKS, Check, Validation
 
 
@@ -34,7 +33,7 @@ def rejection_rate_by_broker(records: DataFrame, brokers: DataFrame, checks: Seq
         F.count(F.lit(1)).alias("rows"), F.count_if(v.any_failed).alias("rejected")
     )
     names = brokers.select("broker_id", "broker_name")
-    joined = join_dimension(per_broker, names, "broker_id", "left")
+    joined = per_broker.join(names, "broker_id", "left")
     return joined.select(
         "broker_id", "broker_name", "rows", "rejected",
         (F.col("rejected") / F.col("rows")).alias("reject_rate"),
@@ -151,7 +150,7 @@ def source_file_quality(records: DataFrame, checks: Sequence[Check] = STANDARD_C
 def unknown_broker_records(records: DataFrame, brokers: DataFrame) -> DataFrame:
     """Rows whose broker is missing ('missing'), not in the register ('unknown') or inactive ('inactive')."""
     register = brokers.select("broker_id", F.col("active").alias("_active")).dropDuplicates(["broker_id"])
-    joined = join_dimension(records.select("record_id", "broker_id"), register, "broker_id", "left")
+    joined = records.select("record_id", "broker_id").join(register, "broker_id", "left")
     reason = (
         F.when(F.col("broker_id").isNull(), F.lit("missing"))
         .when(F.col("_active").isNull(), F.lit("unknown"))

@@ -234,7 +234,14 @@ def run_dataflow(
     finally:
         for df in [*persisted.values(), *read_files]:
             df.unpersist()
+    read = {sink["input"] for sink in flow["sinks"] if sink["paths"]}
+    for step in reversed(flow["transformations"]):
+        if read & {step["name"], f"{step['name']}_ok", f"{step['name']}_ko"}:
+            read.add(step["params"]["input"])
     for source_name, counter, columns in source_counts:
+        if source_name not in read:  # no write has read it, so there is no count to wait for
+            run.source_rows[source_name] = None
+            continue
         log.info("source %s: %s rows, %d columns", source_name, counter.get.get("rows"), columns)
         run.source_rows[source_name] = counter.get.get("rows")
     return run

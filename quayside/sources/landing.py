@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.rules import variant_is_number, variant_text
-from quayside.operators.joins import join_dimension
 from quayside.session import shared_root
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
@@ -81,7 +80,7 @@ def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
     # files are scanned twice in all (here, and for the lines themselves).
     shared_root(raw.sparkSession)
     splits = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before")).checkpoint()
-    numbered = join_dimension(raw, splits, ["_file", "_block"], "inner")
+    numbered = raw.join(splits, ["_file", "_block"], "inner")
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     if root is not None:
         prefix = _root_uri(root)
@@ -222,14 +221,15 @@ def json_field_types(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV lines
 
-# A comma outside double quotes: one followed by an even number of quotes to the end.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted text with doubled quotes and what follows it, or anything up
+# to the next comma. Nothing is tried twice, so long lines with many quotes stay fast.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line: quotes removed, a doubled quote read as one, an
     empty unquoted field NULL, spaces kept."""
-    parts = F.split(line, _CSV_SEPARATOR, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith(F.lit('"')) & f.endswith(F.lit('"')) & (F.length(f) >= 2)
@@ -250,7 +250,7 @@ def csv_records(lines: DataFrame, columns: tuple[str, ...] = CSV_FIELDS) -> Data
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select(
         "file_path", "line_no", csv_fields(F.col("line")).alias("_fields")
     )
-    joined = join_dimension(data, headers, "file_path", "left")
+    joined = data.join(headers, "file_path", "left")
     malformed = F.coalesce(F.size("_fields") != F.size("_header"), F.lit(True))
     out = [F.col("file_path"), F.col("line_no")]
     for name in columns:

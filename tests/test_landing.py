@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.sources import landing as L
 
@@ -192,3 +193,9 @@ def test_csv_header_drift_flags_reordered_columns(spark):
     assert got == {("2026-01-01", "policy_number"): (2, [1], False), ("2026-01-01", "driver_age"): (2, [2], False),
                    ("2026-01-02", "driver_age"): (1, [1], True), ("2026-01-02", "policy_number"): (1, [2], True),
                    ("2026-01-02", "remarks"): (1, [3], True)}
+
+
+def test_a_csv_line_with_many_quotes(spark):
+    line = ",".join(['"a ""b"", c"'] * 10_000) + ",,last"
+    fields = spark.createDataFrame([(line,)], "line string").select(L.csv_fields(F.col("line")).alias("f")).first()["f"]
+    assert fields == ['a "b", c'] * 10_000 + [None, "last"]

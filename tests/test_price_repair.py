@@ -149,3 +149,9 @@ def test_repair_until_stable(spark):
     got = {r.book_id: (r.changing_sweeps, r.stable, r.violations_left)
            for r in P.repair_until_stable(P.price_grid(df), max_sweeps=6).collect()}
     assert got == {0: (0, True, 0), 1: (1, True, 0), 4: (6, False, 1), 5: (6, False, 2)}
+
+
+def test_prices_are_written_as_plain_decimals(spark):
+    prices = {500.0: "500", 12345678.5: "12345678.5", 0.0005: "0.0005", 1e15: "1000000000000000", 99.25: "99.25", 0.0: "0"}
+    rows = spark.createDataFrame([(p,) for p in prices], "p double").selectExpr("p", f"{P.number_text('p')} AS t").collect()
+    assert {r["p"]: r["t"] for r in rows} == prices
