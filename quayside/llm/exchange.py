@@ -124,9 +124,13 @@ def held_by_several(asked: pa.Table) -> pa.Table:
 
 
 def ask(blocks: DataFrame, got: DataFrame | None, question: Callable[[int, pa.Table, pa.Table | None], pa.Table], answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Answers for every block to what ``question(block, documents, earlier answers)`` asks."""
+    """Answers for every block to what ``question(block, documents, earlier answers)`` asks.
+
+    They are already partitioned by block, so later steps read them together with other answers
+    (``unionAll``) from the same shuffle instead of shuffling them once more for each step.
+    """
     asked = tell(blocks, got, question, PACKED)
-    return asked.groupBy("bucket").applyInArrow(answer, PACKED)
+    return asked.groupBy("bucket").applyInArrow(answer, PACKED).repartition("block")
 
 
 def tell(blocks: DataFrame, got: DataFrame | None, function: Callable[[int, pa.Table, pa.Table | None], pa.Table], schema: str) -> DataFrame:
