@@ -39,20 +39,12 @@ def run_motor_ingestion_records(spark: SparkSession, records: DataFrame, out_dir
                                 attempts: int = 2) -> tuple[_dt.datetime, dict[str, int]]:
     """Run the shipped job over parsed records into ``out_dir``/accepted and /rejected.
 
-    A failed run is retried once (``attempts`` in all); overwrite sinks make the
-    retry replace whatever a failed attempt left. Returns the run instant and the
-    rows written per folder.
+    A write that fails is tried again (``attempts`` in all) without repeating finished ones,
+    so each row is there once per run, also when appending. Returns the run instant and
+    the rows written per folder.
     """
-    doc = motor_ingestion_document(accepted_path=f"{out_dir}/accepted", rejected_path=f"{out_dir}/rejected",
-                                   save_mode=save_mode)
-    for attempt in range(1, attempts + 1):
-        try:
-            run = run_dataflow(spark, doc, "motor-ingestion", sources={"policy_inputs": records}, now=now)
-            break
-        except Exception:
-            if attempt == attempts:
-                raise
-            log.warning("motor ingestion attempt %d failed; retrying", attempt, exc_info=True)
+    doc = motor_ingestion_document("policies", f"{out_dir}/accepted", f"{out_dir}/rejected", save_mode=save_mode)
+    run = run_dataflow(spark, doc, "motor-ingestion", sources={"policies": records}, now=now, attempts=attempts)
     counts = {path.rsplit("/", 1)[-1]: rows for _sink, path, rows in run.written}
     log.info("motor ingestion: %d accepted, %d rejected", counts.get("accepted", 0), counts.get("rejected", 0))
     return run.instant, counts

@@ -54,8 +54,13 @@ def checks_from_config(validations: Iterable[Mapping]) -> list[Check]:
     return [Check(v["field"], rule) for v in validations for rule in v["validations"]]
 
 
-def _field_type(df: DataFrame, field: str) -> T.DataType:
-    return df.select(F.col(field)).schema.fields[0].dataType
+def _field(df: DataFrame, field: str) -> tuple[Column, T.DataType]:
+    """A field by name or dotted path, also a path into a JSON value, and its type."""
+    head, _, path = field.partition(".")
+    if path and head in df.columns and isinstance(df.schema[head].dataType, T.VariantType):
+        inner = F.try_variant_get(F.col(head), f"$.{path}", "variant")
+        return F.when(~F.is_variant_null(inner), inner), T.VariantType()
+    return F.col(field), df.select(F.col(field)).schema.fields[0].dataType
 
 
 class Validation:
@@ -80,7 +85,7 @@ class Validation:
         for check in self.checks:
             if check.rule not in known:
                 raise ValueError(f"unknown validation rule {check.rule!r}; supported: {sorted(known)}")
-            predicate = known[check.rule](F.col(check.field), _field_type(df, check.field))
+            predicate = known[check.rule](*_field(df, check.field))
             if check.rule in extra:
                 predicate = F.coalesce(predicate, F.lit(False))
             self.failures.append(predicate)

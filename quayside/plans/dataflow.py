@@ -6,8 +6,8 @@ A document is JSON with ``dataflows[]``; each dataflow names ``sources``, ordere
 replaces them) and also ``{step}_ok`` and ``{step}_ko``; an ``add_fields`` step binds
 its own name. Sinks write a bound dataset to each of their paths.
 
-Everything is checked before the first write, so a document with a problem writes
-nothing. Datasets are lazy plans; one that feeds several writes is persisted for
+Everything is checked and every source is read before the first write, so a document with
+a problem or an unreadable delivery writes nothing. Datasets are lazy plans; one that feeds several writes is persisted for
 the run and released afterwards. All added timestamps of one run share one instant.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import logging
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -28,7 +29,7 @@ from quayside.operators.fields import FIELD_FUNCTIONS, add_fields
 from quayside.operators.validation import Check, checks_from_config
 from quayside.plans.steps import bind_validation
 from quayside.session import run_instant
-from quayside.sources.files import FORMATS, SAVE_MODES, read_source, resolve, write_sink
+from quayside.sources.files import FORMATS, SAVE_MODES, read_source, write_sink
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,11 @@ def _list(obj, key) -> list:
 
 
 def _norm_path(path) -> str:
-    return str(path).rstrip("/")
+    return posixpath.normpath(str(path))
+
+
+def _unbound(name, bound: set[str]) -> bool:
+    return not isinstance(name, str) or name not in bound
 
 
 def check_dataflow(flow: Mapping) -> list[str]:
@@ -83,41 +88,41 @@ def check_dataflow(flow: Mapping) -> list[str]:
         if _has(source, "format") and str(source["format"]).lower() not in FORMATS:
             add("unknown_format")
         if _has(source, "name"):
-            bound.add(source["name"])
+            bound.add(str(source["name"]))
         if _has(source, "path"):
             source_paths.add(_norm_path(source["path"]))
     for step in _list(flow, "transformations"):
         for path in (("name",), ("type",), ("params", "input")):
             if not _has(step, *path):
                 add("missing_key")
-        if _has(step, "params", "input") and step["params"]["input"] not in bound:
+        if _has(step, "params", "input") and _unbound(step["params"]["input"], bound):
             add("unknown_input")
         kind = step.get("type") if isinstance(step, Mapping) else None
         params = step.get("params") if isinstance(step, Mapping) and isinstance(step.get("params"), Mapping) else {}
         if _has(step, "type") and kind not in STEP_TYPES:
             add("unknown_type")
         elif kind == "validate_fields":
-            seen: set[tuple] = set()
+            seen: list[tuple] = []
             for spec in _list(params, "validations"):
                 for rule in _list(spec, "validations"):
-                    if rule not in RULES:
+                    if not isinstance(rule, str) or rule not in RULES:
                         add("unknown_rule")
                     pair = (spec.get("field") if isinstance(spec, Mapping) else None, rule)
                     if pair in seen:
                         add("duplicate_rule")
-                    seen.add(pair)
-            bound.update({"validation_ok", "validation_ko"})
+                    seen.append(pair)
+            bound.update({"validation_ok", "validation_ko", f"{step.get('name')}_ok", f"{step.get('name')}_ko"})
         elif kind == "add_fields":
             for spec in _list(params, "addFields"):
-                if isinstance(spec, Mapping) and spec.get("function") not in FIELD_FUNCTIONS:
+                if isinstance(spec, Mapping) and str(spec.get("function")) not in FIELD_FUNCTIONS:
                     add("unknown_function")
             if _has(step, "name"):
-                bound.add(step["name"])
+                bound.add(str(step["name"]))
     for sink in _list(flow, "sinks"):
         for key in ("name", "input", "paths", "format", "saveMode"):
             if not _has(sink, key):
                 add("missing_key")
-        if _has(sink, "input") and sink["input"] not in bound:
+        if _has(sink, "input") and _unbound(sink["input"], bound):
             add("unknown_input")
         if _has(sink, "format") and str(sink["format"]).lower() not in FORMATS:
             add("unknown_format")
@@ -178,6 +183,7 @@ def run_dataflow(
     sources: Mapping[str, DataFrame] | None = None,
     now: _dt.datetime | None = None,
     write: bool = True,
+    attempts: int = 1,
 ) -> DataflowRun:
     """Run the first dataflow called ``name`` of ``document``.
 
@@ -185,6 +191,8 @@ def run_dataflow(
     DataFrames that are already read (for tables that arrive parsed); other sources
     are read from their folders. With ``write=False`` the datasets are bound but no
     sink is written. Raises ValueError before any write when the dataflow has a problem.
+    A sink's write that fails is tried again, up to ``attempts`` times in all, with the same
+    instant; finished writes are not repeated.
     """
     flow = select_dataflow(document, name)
     problems = check_dataflow(flow)
@@ -193,22 +201,19 @@ def run_dataflow(
     instant = run_instant(now)
     run = DataflowRun(instant=instant)
     given = dict(sources or {})
-    total_writes = sum(len(sink["paths"]) for sink in flow["sinks"]) if write else 0
-    read_files: list[DataFrame] = []
+    # Fields that steps check are columns even if no record of this delivery holds them.
+    checked = sorted({check.field.split(".")[0] for step in flow["transformations"] if step["type"] == "validate_fields"
+                      for check in checks_from_config(step["params"].get("validations", []))})
     source_counts: list[tuple[str, Observation, int]] = []
     for source in flow["sources"]:
         if source["name"] in given:
             df = given[source["name"]]
         else:
-            df = read_source(spark, source, root)
+            df = read_source(spark, source, root, checked)
         # Rows read are counted while the first write runs, not by a separate pass.
         counter = Observation()
         df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
         source_counts.append((source["name"], counter, len(df.columns)))
-        if source["name"] not in given and total_writes > 1:
-            # Parsing landed text is the costly part; parse once for every write.
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            read_files.append(df)
         run.datasets[source["name"]] = df
     for step in flow["transformations"]:
         params = step["params"]
@@ -219,8 +224,6 @@ def run_dataflow(
         else:
             run.datasets[step["name"]] = add_fields(df, params.get("addFields", []), now=instant)
     if not write:
-        for df in read_files:
-            df.unpersist()
         return run
     uses: dict[str, int] = {}
     for sink in flow["sinks"]:
@@ -229,10 +232,10 @@ def run_dataflow(
     try:
         for sink in flow["sinks"]:
             df = persisted.get(sink["input"], run.datasets[sink["input"]])
-            for path, rows in write_sink(df, sink, root).items():
+            for path, rows in write_sink(df, sink, root, attempts).items():
                 run.written.append((sink["name"], path, rows))
     finally:
-        for df in [*persisted.values(), *read_files]:
+        for df in persisted.values():
             df.unpersist()
     read = {sink["input"] for sink in flow["sinks"] if sink["paths"]}
     for step in reversed(flow["transformations"]):
@@ -245,8 +248,3 @@ def run_dataflow(
         log.info("source %s: %s rows, %d columns", source_name, counter.get.get("rows"), columns)
         run.source_rows[source_name] = counter.get.get("rows")
     return run
-
-
-def absolute_paths(flow: Mapping, root: str | None) -> list[str]:
-    """Every sink path of a dataflow, resolved below ``root``."""
-    return [resolve(p, root) for sink in flow.get("sinks", []) for p in sink.get("paths", [])]

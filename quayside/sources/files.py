@@ -1,6 +1,7 @@
 """Reading sources and writing sinks as declared in dataflow documents.
 
-A source is ``{name, path, format}`` with format ``json`` or ``csv`` in any case; a
+A source is ``{name, path, format}`` with format ``json`` or ``csv`` in any case, and
+optionally ``schema`` (column names and types, as in SQL); a
 sink is ``{name, input, paths, format, saveMode}`` with save mode ``overwrite`` or
 ``append`` in any case. Every sink is checked before anything is written.
 """
@@ -8,14 +9,16 @@ sink is ``{name, input, paths, format, saveMode}`` with save mode ``overwrite``
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.sources.landing import csv_records, json_records, read_text_lines
+from quayside.functions.rules import variant_text
+from quayside.session import stored
+from quayside.sources.landing import csv_table, json_table, read_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +26,22 @@ FORMATS = ("json", "csv")
 SAVE_MODES = ("overwrite", "append")
 
 
-def read_source(spark: SparkSession, source: Mapping, root: str | None = None) -> DataFrame:
-    """Read a declared source folder into records with their file and line number.
+def read_source(spark: SparkSession, source: Mapping, root: str | None = None, fields: Iterable[str] = ()) -> DataFrame:
+    """Read a declared source folder into records with every field that its files hold.
 
     JSON Lines keep malformed lines as records with all fields NULL; CSV files match
-    fields to their own header.
+    fields to their own header. ``fields`` are columns to have in any case. The files are
+    read once, here; the records are stored for everything that uses them.
     """
     fmt = str(source["format"]).lower()
     if fmt not in FORMATS:
         raise ValueError(f"unsupported source format {source['format']!r}; supported: json, csv")
-    lines = read_text_lines(spark, resolve(source["path"], root), root)
-    return json_records(lines) if fmt == "json" else csv_records(lines)
+    path, schema = resolve(source["path"], root), source.get("schema")
+    if fmt == "csv":
+        return stored(csv_table(read_text_lines(spark, path, root), schema, fields).drop("file_path", "line_no"), "source")
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    records = json_table(lines.withColumnRenamed("value", "line"), schema, fields)
+    return stored(records, "source") if schema else records
 
 
 def resolve(path: str, root: str | None) -> str:
@@ -52,12 +60,15 @@ def check_sink(sink: Mapping) -> None:
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
-    """Nested columns (struct, array, map) as compact JSON text, since CSV holds only scalars."""
+    """Nested columns (struct, array, map) as compact JSON text, since CSV holds only scalars.
+    A JSON value is written as its text."""
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
             c = F.to_json(c)
+        elif isinstance(f.dataType, T.VariantType):
+            c = variant_text(c)
         out.append(c.alias(f.name))
     return df.select(*out)
 
@@ -78,11 +89,13 @@ def write_frame(df: DataFrame, path: str, fmt: str, mode: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def write_sink(df: DataFrame, sink: Mapping, root: str | None = None) -> dict[str, int]:
+def write_sink(df: DataFrame, sink: Mapping, root: str | None = None, attempts: int = 1) -> dict[str, int]:
     """Write ``df`` to every path of ``sink`` in turn; return rows written per path.
 
     With several paths the input is persisted once and released afterwards, so it is
-    computed once for all of them. An empty path list writes nothing.
+    computed once for all of them. An empty path list writes nothing. A write that fails is
+    tried again, up to ``attempts`` times in all; paths already written are left alone, so
+    appended rows aren't doubled.
     """
     check_sink(sink)
     fmt, mode = str(sink["format"]).lower(), str(sink["saveMode"]).lower()
@@ -96,7 +109,14 @@ def write_sink(df: DataFrame, sink: Mapping, root: str | None = None) -> dict[st
     written: dict[str, int] = {}
     try:
         for path in paths:
-            rows = write_frame(out, resolve(path, root), fmt, mode)
+            for attempt in range(1, attempts + 1):
+                try:
+                    rows = write_frame(out, resolve(path, root), fmt, mode)
+                    break
+                except Exception:
+                    if attempt == attempts:
+                        raise
+                    log.warning("sink %s: attempt %d on %s failed; trying again", sink.get("name"), attempt, path, exc_info=True)
             log.info("sink %s wrote %d rows to %s as %s (%s)", sink.get("name"), rows, path, fmt, mode)
             written[path] = rows
     finally:

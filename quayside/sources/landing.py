@@ -20,12 +20,14 @@ their own file; a line whose field count differs from its header is malformed.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.rules import variant_is_number, variant_text
-from quayside.session import shared_root
+from quayside.session import stored
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
@@ -52,8 +54,9 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None) ->
     Lines split on ``\\n`` only. ``file_path`` is relative to ``root`` when given.
     Line numbers are computed without shuffling the lines: each file split is read
     in order, so a line's position is the number of lines in the file's earlier
-    splits plus its offset within its own split. Only the per-split line counts (one
-    row per split) are aggregated and joined back.
+    splits plus its offset within its own split. The files are scanned once: lines are
+    stored with their split and position, because another scan may split files
+    differently when executors have come or gone in between.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(*raw_line_columns())
     return number_lines(raw, root)
@@ -73,13 +76,10 @@ def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
 
     ``raw`` must come straight from a file scan, whose tasks read each split in order.
     """
-    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
+    raw = stored(raw.withColumn("_pos", F.monotonically_increasing_id()), "lines")
     splits = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-    # One row per file split: computed once and kept in the checkpoint folder, so the
-    # files are scanned twice in all (here, and for the lines themselves).
-    shared_root(raw.sparkSession)
-    splits = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before")).checkpoint()
+    splits = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
     numbered = raw.join(splits, ["_file", "_block"], "inner")
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     if root is not None:
@@ -89,6 +89,38 @@ def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
     return numbered.select(decoded.alias("file_path"), line_no.alias("line_no"), "line")
 
 
+# ---------------------------------------------------------------- columns of a source
+
+
+def column_spellings(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str, list[str]]:
+    """A column for each field name, with every spelling that fills it.
+
+    Spark tells columns apart without regard to case, so names that differ only in case share
+    one. A name already ``taken`` gets an underscore in front.
+    """
+    taken = {name.lower() for name in taken}
+    together: dict[str, list[str]] = {}
+    for name in sorted(set(names)):
+        together.setdefault(name.lower(), []).append(name)
+    columns = {}
+    for spellings in together.values():
+        column = spellings[0]
+        while column.lower() in taken:
+            column = f"_{column}"
+        taken.add(column.lower())
+        columns[column] = spellings
+    return columns
+
+
+def _first_present(values: Sequence[Column]) -> Column:
+    return values[0] if len(values) == 1 else F.coalesce(*values)
+
+
+def _declared(schema: str | T.StructType) -> dict[str, T.DataType]:
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return {field.name: field.dataType for field in fields}
+
+
 # ---------------------------------------------------------------- JSON lines
 
 
@@ -168,6 +200,34 @@ def json_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def json_table(lines: DataFrame, schema: str | T.StructType | None = None, fields: Iterable[str] = ()) -> DataFrame:
+    """Landed JSON lines with one column for every key that any of them has.
+
+    Values stay the JSON values that were sent (variant): text stays text, numbers numbers.
+    With a ``schema`` there are only its columns, in its types, and no search for keys; a value
+    that doesn't fit is NULL. ``fields`` are columns to have even if no line holds them. Columns
+    of ``lines`` beside ``line`` come first, ``_corrupt_record`` (the raw line of a malformed
+    record, whose fields are all NULL) last. Blank lines are skipped.
+    """
+    carried = [name for name in lines.columns if name != "line"]
+    objects = lines.where(~is_blank(F.col("line"))).select(*carried, json_object_variant(F.col("line")).alias("_object"), "line")
+    objects = objects.select(*carried, "_object", F.when(F.col("_object").isNull(), F.col("line")).alias(CORRUPT_COLUMN))
+    values = F.col("_object").try_cast("map<string,variant>")
+    types = _declared(schema) if schema else {}
+    if not schema:
+        objects = stored(objects, "records")
+        keys = objects.select(F.explode(F.map_keys(values)).alias("key")).distinct()
+        fields = [*fields, *(row.key for row in keys.toLocalIterator())]
+    columns = column_spellings(types or fields, [*carried, CORRUPT_COLUMN])
+
+    def value(name: str) -> Column:
+        sent = F.try_element_at(F.col("_values"), F.lit(name))
+        return F.when(~F.is_variant_null(sent), F.try_variant_get(sent, "$", types[name].simpleString()) if types else sent)
+
+    return objects.withColumn("_values", values).select(
+        *carried, *(_first_present([value(name) for name in names]).alias(column) for column, names in columns.items()), CORRUPT_COLUMN)
+
+
 def malformed_json_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not exactly one JSON object, unchanged."""
     bad = ~is_blank(F.col("line")) & json_object_variant(F.col("line")).isNull()
@@ -239,23 +299,52 @@ def csv_fields(line: Column) -> Column:
     return F.transform(parts, unquote)
 
 
-def csv_records(lines: DataFrame, columns: tuple[str, ...] = CSV_FIELDS) -> DataFrame:
+def csv_header(line: Column) -> Column:
+    """The column names of a header line: a field without a name is called by its place
+    (``_c0``, ``_c1``, ...), and names that a header repeats get theirs at the end."""
+    names = csv_fields(line)
+
+    def named(name: Column, place: Column) -> Column:
+        repeated = F.size(F.filter(names, lambda other: other == name)) > 1
+        return F.when(name.isNull(), F.concat(F.lit("_c"), place)).when(repeated, F.concat(name, place)).otherwise(name)
+
+    return F.transform(names, named)
+
+
+def csv_table(lines: DataFrame, schema: str | T.StructType | None = None, fields: Iterable[str] = ()) -> DataFrame:
+    """Landed CSV lines with one text column for every name in any file's header.
+
+    With a ``schema`` there are only its columns, in its types; a value that doesn't fit is
+    NULL. ``fields`` are columns to have even if no header holds them.
+    """
+    types = _declared(schema) if schema else {}
+    if not schema:
+        names = lines.where(F.col("line_no") == 1).select(F.explode(csv_header(F.col("line"))).alias("name")).distinct()
+        fields = [*fields, *(row.name for row in names.toLocalIterator())]
+    records = csv_records(lines, column_spellings(types or fields, ["file_path", "line_no", "malformed"]))
+    return records.withColumns({name: F.col(f"`{name}`").try_cast(kind) for name, kind in types.items() if name in records.columns})
+
+
+def csv_records(lines: DataFrame, columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Parse landed CSV lines into records matched by header name per file.
 
-    One row per non-empty data line: ``file_path``, ``line_no``, one text column per
-    name in ``columns`` (NULL when the file lacks it) and ``malformed`` (the field
-    count differs from the header; then every field is NULL).
+    One row per non-empty data line: ``file_path``, ``line_no``, one text column per entry
+    of ``columns``, which maps it to its names in headers (NULL when the file has none of
+    them), and ``malformed`` (the field count differs from the header; then every field is
+    NULL). Without ``columns``, those of the policy exports.
     """
-    headers = lines.filter(F.col("line_no") == 1).select("file_path", csv_fields(F.col("line")).alias("_header"))
+    columns = columns or {name: [name] for name in CSV_FIELDS}
+    headers = lines.filter(F.col("line_no") == 1).select("file_path", csv_header(F.col("line")).alias("_header"))
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select(
         "file_path", "line_no", csv_fields(F.col("line")).alias("_fields")
     )
     joined = data.join(headers, "file_path", "left")
     malformed = F.coalesce(F.size("_fields") != F.size("_header"), F.lit(True))
     out = [F.col("file_path"), F.col("line_no")]
-    for name in columns:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        out.append(F.when(~malformed & (pos > 0), F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1)))).alias(name))
+    for column, names in columns.items():
+        places = [F.array_position(F.col("_header"), F.lit(name)).cast("int") for name in names]
+        found = [F.when(~malformed & (pos > 0), F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1)))) for pos in places]
+        out.append(_first_present(found).alias(column))
     out.append(malformed.alias("malformed"))
     return joined.select(*out)
 

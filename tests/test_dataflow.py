@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 import json
 import os
 import tempfile
@@ -10,11 +9,12 @@ import tempfile
 import pytest
 
 from quayside.plans.dataflow import check_document, run_dataflow
-from quayside.plans.motor import MOTOR_INGESTION
+from quayside.plans.motor import motor_ingestion_document
+from quayside.sources import files
 
 
 def _doc(**changes):
-    doc = copy.deepcopy(MOTOR_INGESTION)
+    doc = motor_ingestion_document("input/events", "output/accepted", "output/rejected")
     flow = doc["dataflows"][0]
     for path, value in changes.items():
         target = flow
@@ -40,7 +40,7 @@ def _doc(**changes):
     ({"transformations.2.params.input": None}, "missing_key"),
     ({"sinks.0.input": "validation_okay"}, "unknown_input"),
     ({"transformations.0.params.validations": [{"field": "a", "validations": ["notNull", "notNull"]}]}, "duplicate_rule"),
-    ({"sinks.0.paths": ["input/events/motor_policy/"]}, "overwrites_source"),
+    ({"sinks.0.paths": ["./input/events/"]}, "overwrites_source"),
 ])
 def test_problems(changes, problem):
     got = check_document(json.dumps(_doc(**changes)))
@@ -64,7 +64,7 @@ def test_invalid_json_and_mixed_case_formats():
 def test_run_from_files_to_files(spark):
     # Made-up landed records for the test, including a malformed line and a blank one.
     root = tempfile.mkdtemp(prefix="flow-")
-    os.makedirs(f"{root}/input/events/motor_policy/2026-01-01")
+    os.makedirs(f"{root}/input/events/2026-01-01")
     lines = [
         '{"policy_number": "P1", "driver_age": 30, "plate_number": "A"}',
         '{"policy_number": "P2", "driver_age": "17", "plate_number": "B"}',
@@ -72,14 +72,16 @@ def test_run_from_files_to_files(spark):
         '{"policy_number": "P3", "driver_age": 40',
         '{"policy_number": "P4", "driver_age": 50, "plate_number": "C", "driver": {"age": 50, "licence_years": 3}}',
     ]
-    with open(f"{root}/input/events/motor_policy/2026-01-01/part-0.json", "w") as fh:
+    with open(f"{root}/input/events/2026-01-01/part-0.json", "w") as fh:
         fh.write("\n".join(lines) + "\n")
     doc = _doc(**{"sinks.0.paths": ["out/ok", "out/ok_copy"]})
     run = run_dataflow(spark, doc, "motor-ingestion", root=root)
-    assert sorted(run.written) == [("raw-ko", "output/discards/motor_policy", 2), ("raw-ok", "out/ok", 2),
-                                   ("raw-ok", "out/ok_copy", 2)]
-    ko = spark.read.json(f"{root}/output/discards/motor_policy").collect()
-    assert {r.line_no for r in ko} == {2, 4}
+    assert sorted(run.written) == [("accepted", "out/ok", 2), ("accepted", "out/ok_copy", 2),
+                                   ("rejected", "output/rejected", 2)]
+    ko = spark.read.json(f"{root}/output/rejected").collect()
+    assert {r.policy_number for r in ko} == {"P2", None}
+    rejected = [json.loads(r.value) for r in spark.read.text(f"{root}/output/rejected").collect()]
+    assert [r["_corrupt_record"] for r in rejected if "_corrupt_record" in r] == [lines[3]]
     assert {r.ingestion_dt for r in ko} == {r.ingestion_dt for r in spark.read.json(f"{root}/out/ok").collect()}
     with pytest.raises(ValueError):
         run_dataflow(spark, _doc(**{"sinks.0.saveMode": "upsert"}), "motor-ingestion", root=root)
@@ -97,12 +99,80 @@ def test_csv_source_to_csv_sink(spark):
         fh.write("plate_number,policy_number,driver_age\nC,P4,n/a\n  ,P5,50\n")
     doc = _doc(**{"sources.0.path": "in", "sources.0.format": "csv", "sinks.0.format": "CSV", "sinks.1.format": "csv"})
     run = run_dataflow(spark, doc, "motor-ingestion", root=root)
-    assert sorted(run.written) == [("raw-ko", "output/discards/motor_policy", 3), ("raw-ok", "output/events/motor_policy", 2)]
-    ok = spark.read.option("header", "true").csv(f"{root}/output/events/motor_policy").collect()
+    assert sorted(run.written) == [("accepted", "output/accepted", 2), ("rejected", "output/rejected", 3)]
+    ok = spark.read.option("header", "true").csv(f"{root}/output/accepted").collect()
     assert sorted(r.policy_number for r in ok) == ["P1", "P4"]
     ko = {r.policy_number: r.validation_errors
           for r in spark.read.option("header", "true").option("multiLine", "true").csv(
-              f"{root}/output/discards/motor_policy").collect()}
+              f"{root}/output/rejected").collect()}
     assert set(ko) == {"P2", None, "P5"}
     assert json.loads(ko["P2"]) == {"driver_age__validAge": "Field 'driver_age' failed rule 'validAge'"}
     assert json.loads(ko["P5"]) == {"plate_number__notEmpty": "Field 'plate_number' failed rule 'notEmpty'"}
+
+
+def _landed(name: str, text: str) -> str:
+    root = tempfile.mkdtemp(prefix="landed-")
+    os.makedirs(f"{root}/input/events/2026-03-01")
+    with open(f"{root}/input/events/2026-03-01/{name}", "w") as fh:
+        fh.write(text)
+    return root
+
+
+def test_every_json_field_arrives_as_sent(spark):
+    # Made-up records for the test, with fields that no check knows and names that differ in case.
+    sent = [{"policy_number": "P1", "driver_age": 30, "plate_number": "A", "broker_code": "B1", "premium": "12", "odd 'key'.x": [1, "2"]},
+            {"policy_number": "P2", "driver_age": 31, "plate_number": "B", "Broker_Code": "B2", "premium": 12.5, "driver": {"age": 31}}]
+    root = _landed("a.json", "\n".join(map(json.dumps, sent)))
+    run_dataflow(spark, _doc(), "motor-ingestion", root=root)
+    got = [json.loads(r.value) for r in spark.read.text(f"{root}/output/accepted").collect()]
+    for row in got:
+        del row["ingestion_dt"]
+    sent[0]["Broker_Code"] = sent[0].pop("broker_code")
+    assert sorted(got, key=lambda row: row["policy_number"]) == sent
+
+
+def test_every_csv_column_arrives(spark):
+    root = _landed("a.csv", "policy_number,driver_age,plate_number,colour,,note,note\nP1,30,A,red,x,first,second\n")
+    run_dataflow(spark, _doc(**{"sources.0.format": "csv"}), "motor-ingestion", root=root)
+    row = json.loads(spark.read.text(f"{root}/output/accepted").first().value)
+    assert (row["colour"], row["_c4"], row["note5"], row["note6"]) == ("red", "x", "first", "second")
+
+
+@pytest.mark.parametrize("fmt,text", [("json", '{"policy_number": "P1", "driver_age": "30", "plate_number": 7, "other": 1}'),
+                                      ("csv", "other,policy_number,plate_number,driver_age\n1,P1,7,30\n")])
+def test_a_declared_schema_sets_columns_and_types(spark, fmt, text):
+    root = _landed(f"a.{fmt}", text)
+    source = {"path": "input/events", "format": fmt, "schema": "policy_number string, driver_age int, plate_number string"}
+    read = files.read_source(spark, source, root)
+    assert dict(read.dtypes).items() >= {"policy_number": "string", "driver_age": "int", "plate_number": "string"}.items()
+    assert "other" not in read.columns
+    assert read.select("policy_number", "driver_age", "plate_number").collect() == [("P1", 30, "7")]
+
+
+def test_a_failed_write_is_repeated_alone(spark, monkeypatch):
+    root = _landed("a.json", '{"policy_number": "P1", "driver_age": 30, "plate_number": "A"}\n{"policy_number": "P2"}')
+    write, failures = files.write_frame, ["rejected"]
+
+    def failing(df, path, fmt, mode):
+        if failures and path.endswith(failures[0]):
+            failures.pop()
+            raise OSError("made up for the test")
+        return write(df, path, fmt, mode)
+
+    monkeypatch.setattr(files, "write_frame", failing)
+    doc = _doc(**{"sinks.0.saveMode": "append", "sinks.1.saveMode": "append"})
+    run_dataflow(spark, doc, "motor-ingestion", root=root, attempts=2)
+    assert not failures
+    assert [spark.read.json(f"{root}/output/{folder}").count() for folder in ("accepted", "rejected")] == [1, 1]
+
+
+def test_sources_and_sinks_without_use(spark):
+    root = _landed("a.json", '{"policy_number": "P1"}')
+    doc = _doc(**{"sinks.0.paths": [], "sinks.1.paths": []})
+    run = run_dataflow(spark, doc, "motor-ingestion", root=root)
+    assert run.written == [] and run.source_rows == {"policies": None}
+
+
+def test_names_that_are_not_text_are_problems():
+    doc = _doc(**{"sources.0.name": ["a"], "transformations.0.params.validations": [{"field": ["x"], "validations": [{}]}]})
+    assert {problem for _, problem in check_document(doc)} == {"unknown_input", "unknown_rule"}

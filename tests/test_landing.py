@@ -106,6 +106,26 @@ def test_line_numbers_survive_many_file_splits(spark):
     assert got == sorted(expected)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_line_is_lost_when_executors_join(spark, ansi):
+    root = tempfile.mkdtemp(prefix="joined-")
+    with open(f"{root}/a.txt", "w") as fh:
+        fh.writelines(f"line {i}\n" for i in range(1, 300_001))
+    settings = {"spark.sql.ansi.enabled": ansi, "spark.sql.leafNodeDefaultParallelism": "2", "spark.sql.files.openCostInBytes": "1000"}
+    old = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        lines = L.read_text_lines(spark, root, root)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+        right = F.col("line") == F.concat(F.lit("line "), F.col("line_no"))
+        got = lines.agg(F.count_distinct("line_no"), F.count_if(right), F.min("line_no"), F.max("line_no")).first()
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert tuple(got) == (300_000, 300_000, 1, 300_000)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_csv_fields_match_python_csv(spark, scale):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
