@@ -58,18 +58,21 @@ def unpacked(data: bytes, count: int, dtype: type, steps: np.ufunc | None = None
     width = np.dtype(dtype).itemsize
     places = np.frombuffer(pa.decompress(data, count * width, codec="zstd"), np.uint8)
     values = np.ascontiguousarray(places.reshape(width, -1).T).view(dtype).ravel()
-    return steps.accumulate(values) if steps else values
+    return steps.accumulate(values, dtype=dtype) if steps else values
 
 
-def questions(step: int, block: int, buckets: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """One packed row per key range. ``keys`` are sorted; ranges split the 64-bit space evenly."""
+def questions(step: int, block: int, buckets: int, keys: np.ndarray, *values: np.ndarray, rising: str = "") -> pa.Table:
+    """One packed row per key range. ``keys`` are sorted; ranges split the 64-bit space evenly.
+
+    ``rising`` names the columns whose values are sorted wherever a key repeats; ``merged`` must name the same.
+    """
     bounds = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
     cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
     rows = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     data = {"step": [step] * buckets, "block": [block] * buckets, "bucket": [i for i, _ in rows], "size": [s.stop - s.start for _, s in rows]}
     data["a"] = [packed(keys[s], np.add) for _, s in rows]
     for name, column in zip(COLUMNS[1:], values):
-        data[name] = [packed(column[s]) for _, s in rows]
+        data[name] = [packed(column[s], np.add if name in rising else None) for _, s in rows]
     return as_packed(data)
 
 
@@ -79,11 +82,11 @@ def as_packed(data: dict) -> pa.Table:
     return pa.table({k: pa.array(data.get(k, [None] * size), kind) for k, kind in kinds.items()})
 
 
-def merged(asked: pa.Table, *types: type) -> tuple[np.ndarray, ...]:
+def merged(asked: pa.Table, *types: type, rising: str = "") -> tuple[np.ndarray, ...]:
     """The keys that all blocks sent to a range, one after the other, and the values with them."""
     columns = []
     for name, kind in zip(COLUMNS, (np.uint64, *types)):
-        columns.append(np.concatenate([unpacked(x, n, kind, np.add if name == "a" else None) for x, n in zip(asked[name].to_pylist(), asked["size"].to_pylist())]))
+        columns.append(np.concatenate([unpacked(x, n, kind, np.add if name in "a" + rising else None) for x, n in zip(asked[name].to_pylist(), asked["size"].to_pylist())]))
     return tuple(columns)
 
 

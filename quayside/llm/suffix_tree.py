@@ -113,12 +113,14 @@ def score_texts(
             at = repeated(cuts, seen, settled, length)
             before, following, pair, example = contexts(codes, at, length)
             counts = np.bincount(pair[trains[at]], minlength=len(before)).astype(np.uint32)
-            return exchange.questions(length, block, count, before, following, counts, np.minimum(255, np.rint(-STEP * score[at[example]])).astype(np.uint8))
+            # Only pairs that occur in training are tested; zeros take no room for the others.
+            shorter = np.where(counts > 0, np.minimum(255, np.rint(-STEP * score[at[example]])), 0).astype(np.uint8)
+            return exchange.questions(length, block, count, before, following, counts, shorter, rising="b")
 
         return question
 
     def test_contexts(asked: pa.Table) -> pa.Table:
-        before, following, counts, shorter = exchange.merged(asked, np.uint32, np.uint32, np.uint8)
+        before, following, counts, shorter = exchange.merged(asked, np.uint32, np.uint32, np.uint8, rising="b")
         order = np.lexsort((following, before))
         context, symbol = before[order], following[order]
         new_context = np.r_[True, context[1:] != context[:-1]][: len(order)]
@@ -129,7 +131,7 @@ def score_texts(
         total = np.bincount(state, hits).astype(np.int64)
         kinds = np.bincount(state, hits > 0).astype(np.int64)
         # The counts and the kinds of next words that are left without one occurrence of the pair.
-        parent = 10 ** (shorter[order][new_pair] / -STEP)
+        parent = 10 ** (np.maximum.reduceat(shorter[order], np.flatnonzero(new_pair)) / -STEP)
         others = kinds[state] - (hits == 1)
         with np.errstate(divide="ignore", invalid="ignore"):
             left = (hits - 1 + others * parent) / (total[state] - 1 + others)
