@@ -128,14 +128,14 @@ def policy_current_upsert(spark: SparkSession, tables_dir: str, table_dir: str |
     """Current state of each policy: its latest accepted event, kept as a stored table.
 
     Accepted events are merged into the current-policy table below ``table_dir``
-    (a new version per merge). A merge keeps the later event per policy, so merging
+    beside what earlier runs left there. A merge keeps the later event per policy, so merging
     the events day by day ends in the same table as merging them at once, which is
     what runs here, and merging a day again changes nothing.
     """
-    from quayside.streaming.jobs import merge_batch_into_current, read_current_policies
+    from quayside.streaming.jobs import merge_delivery_into_current, read_current_policies
 
     table_dir = table_dir or fresh_dir(spark, "current-policies")
-    merge_batch_into_current(_records(spark, tables_dir), 0, table_dir)
+    merge_delivery_into_current(_records(spark, tables_dir), table_dir)
     return read_current_policies(spark, table_dir)
 
 
