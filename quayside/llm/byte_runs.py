@@ -22,6 +22,8 @@ from quayside.llm.suffix_array import suffix_array
 ANCHOR = 20
 #: Shards for each block of documents; a suffix array needs some hundred times the bytes of its text.
 SHARDS = 8
+#: Anchors whose runs are looked at together.
+PIECE = 1 << 14
 NO_ID = exchange.NO_ID
 
 
@@ -135,9 +137,8 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "te
         data, _, _, _, keys, starts, ends, _, example, least = surroundings(table, got)
         sizes = (ends - starts)[example]
         asked = exchange.questions(1, block, SHARDS * count, keys, sizes.astype(np.int32), least)
-        cuts = np.cumsum(np.append(0, sizes))[np.cumsum([0, *asked["size"].to_pylist()])]
-        around = data[ranges(starts[example], sizes)]
-        sent = [exchange.packed(around[a:b]) for a, b in zip(cuts, cuts[1:])]
+        rows = np.cumsum([0, *asked["size"].to_pylist()])
+        sent = [exchange.packed(data[ranges(starts[example[a:b]], sizes[a:b])]) for a, b in zip(rows, rows[1:])]
         return asked.set_column(asked.column_names.index("e"), "e", pa.array(sent, pa.binary()))
 
     def answer_runs(asked: pa.Table) -> pa.Table:
@@ -161,10 +162,13 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "te
         data, offsets, ids, doc, _, starts, ends, kind, example, _ = surroundings(table, got)
         first = exchange.answered(got, 1, np.int64, steady="a")[0]
         runs = np.maximum((ends - starts)[example] - length + 1, 0)
-        own = runs[kind]
-        least = first[ranges((np.cumsum(runs) - runs)[kind], own)]
-        taken = np.unique(ranges(starts, own)[least < np.repeat(ids[doc], own)])
-        gone = text.covered(taken, length, len(data))
+        before, taken = np.cumsum(runs) - runs, np.zeros(len(data), bool)
+        for at in range(0, len(kind), PIECE):
+            some = slice(at, at + PIECE)
+            own = runs[kind[some]]
+            least = first[ranges(before[kind[some]], own)]
+            taken[ranges(starts[some], own)[least < np.repeat(ids[doc[some]], own)]] = True
+        gone = text.covered(np.flatnonzero(taken), length, len(data))
         opens = gone & ~np.append(False, gone[:-1])[: len(gone)]
         opens[offsets[:-1][offsets[:-1] < len(data)]] = gone[offsets[:-1][offsets[:-1] < len(data)]]
         sums = lambda mask: np.diff(np.append(0, np.cumsum(mask))[offsets])
