@@ -83,15 +83,13 @@ def duplicate_deliveries(records: DataFrame, key: str = "record_id") -> DataFram
     """Keys held by more than one row, their number of rows and whether those rows are identical.
 
     Identical means equal in every column, NULL equal to NULL and NaN equal to NaN.
-    One aggregation: copies collapse into partial min/max before the shuffle.
+    Rows are counted by key alone first; only those of repeated keys are compared whole.
     """
+    copies = records.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    repeated = records.join(copies.select("_key"), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     whole = F.struct(*[F.col(f"`{c}`") for c in records.columns])
-    grouped = records.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(whole).alias("lo"), F.max(whole).alias("hi")
-    )
-    return grouped.filter(F.col("copies") > 1).select(
-        key, "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
-    )
+    grouped = repeated.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), F.min(whole).alias("lo"), F.max(whole).alias("hi"))
+    return grouped.select(key, "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
 
 
 def late_arrivals(records: DataFrame, late_hours: float = 24.0) -> DataFrame:
@@ -120,6 +118,8 @@ def column_profile(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             text = (c + F.lit(0.0)).cast("string")
+        elif isinstance(f.dataType, T.TimestampType):
+            text = F.unix_micros(c).cast("string")  # local times repeat when clocks go back
         else:
             text = c.cast("string")
         blank = (F.trim(c) == F.lit("")) if isinstance(f.dataType, T.StringType) else F.lit(False)
