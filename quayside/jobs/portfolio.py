@@ -8,7 +8,8 @@ from quayside.jobs.policies import POLICY_CURRENT_UPSERT_SQL, STANDARD_FLAGS_SQL
 from quayside.operators import portfolio
 from quayside.operators.current import latest_per_key
 from quayside.operators.validation import STANDARD_CHECKS, Validation
-from quayside.session import table
+from quayside.session import fresh_dir, table
+from quayside.streaming.tables import versions
 
 
 def vehicle_double_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +66,37 @@ t AS (SELECT month_end, broker_id, count(*) AS policies, count(premium) AS price
       FROM s GROUP BY ALL)
 SELECT t.*, t.premium * b.commission_rate AS commission FROM t LEFT JOIN brokers b USING (broker_id)
 """
+
+
+def add_to_history(events: DataFrame, table_dir: str) -> None:
+    """Add one delivery of policy events to the history below ``table_dir``.
+
+    The history keeps events, not states, so that a late one can still split a state. Adding a
+    delivery again changes nothing. One delivery at a time: the table has one writer.
+    """
+    added = max(versions(events.sparkSession, table_dir, "delivery="), default=-1) + 1
+    portfolio.policy_events(events).write.mode("overwrite").parquet(f"{table_dir}/delivery={added}")
+
+
+def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every state of each policy, from all deliveries added so far."""
+    return portfolio.policy_states(portfolio.last_arrived(spark.read.parquet(table_dir)))
+
+
+def policy_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every state that a policy has had and when it was valid, kept as a stored table."""
+    table_dir = table_dir or fresh_dir(spark, "policy-history")
+    add_to_history(table(spark, tables_dir, "policy_records"), table_dir)
+    return read_history(spark, table_dir)
+
+
+POLICY_HISTORY_SQL = f"""
+WITH f AS ({STANDARD_FLAGS_SQL}),
+e AS (SELECT *, {{'a': driver_age, 'b': plate_number, 'c': product, 'd': variant, 'e': deductible, 'f': premium}} AS state FROM f
+      WHERE NOT (f_plate OR f_age_null OR f_age OR f_policy) AND event_ts IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY policy_number, event_ts ORDER BY received_at DESC, record_id DESC) = 1),
+c AS (SELECT * FROM e QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY policy_number ORDER BY event_ts))
+SELECT policy_number, event_ts AS valid_from, lead(event_ts) OVER (PARTITION BY policy_number ORDER BY event_ts) AS valid_to,
+       record_id, driver_age, plate_number, product, variant, deductible, premium
+FROM c
+"""

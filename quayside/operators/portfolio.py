@@ -11,6 +11,9 @@ from quayside.functions.dates import MICROS_PER_HOUR, utc_date
 from quayside.operators.current import latest_per_key
 from quayside.operators.validation import STANDARD_CHECKS, Check, Validation
 
+#: What a policy's state consists of.
+STATE = ("driver_age", "plate_number", "product", "variant", "deductible", "premium")
+
 #: Cyrillic capitals that look like the Latin ones below them.
 CYRILLIC = "АВЕКМНОРСТУХ"
 LATIN = "ABEKMHOPCTYX"
@@ -71,3 +74,25 @@ def month_end_portfolio(records: DataFrame, brokers: DataFrame, checks: Sequence
     totals = monthly.groupBy("month", "broker_id").agg(F.sum("policies").alias("policies"), F.sum("priced").alias("priced"), F.coalesce(F.sum("premium"), F.lit(0.0)).alias("premium"))
     return totals.join(brokers.select("broker_id", "commission_rate"), "broker_id", "left").select(
         F.last_day("month").alias("month_end"), "broker_id", "policies", "priced", "premium", (F.col("premium") * F.col("commission_rate")).alias("commission"))
+
+
+def policy_events(records: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
+    """Accepted events with a known time; of several of a policy at one instant, the one that arrived last."""
+    return last_arrived(Validation(records, checks).ok().where("event_ts IS NOT NULL"))
+
+
+def last_arrived(events: DataFrame) -> DataFrame:
+    keyed = events.withColumn("key", F.struct("policy_number", "event_ts"))
+    latest = latest_per_key(keyed, "key", ("received_at", "record_id"), STATE)
+    return latest.select("key.policy_number", "key.event_ts", "received_at", "record_id", *STATE)
+
+
+def policy_states(events: DataFrame) -> DataFrame:
+    """Every state of each policy with the time it was valid, from ``last_arrived`` events.
+
+    An event that changes none of the ``STATE`` columns continues the state before it.
+    """
+    in_time = Window.partitionBy("policy_number").orderBy("event_ts")
+    before = F.lag(F.struct(*STATE)).over(in_time)
+    changes = events.withColumn("same", F.struct(*STATE).eqNullSafe(before)).where("NOT same")
+    return changes.select("policy_number", F.col("event_ts").alias("valid_from"), F.lead("event_ts").over(in_time).alias("valid_to"), "record_id", *STATE)

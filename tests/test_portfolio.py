@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.jobs import portfolio
 from quayside.operators.portfolio import double_cover
@@ -12,6 +15,7 @@ CASES = [
     ("vehicle_double_cover", portfolio.VEHICLE_DOUBLE_COVER_SQL),
     ("rejection_follow_up", portfolio.REJECTION_FOLLOW_UP_SQL),
     ("portfolio_month_end", portfolio.PORTFOLIO_MONTH_END_SQL),
+    ("policy_history", portfolio.POLICY_HISTORY_SQL),
 ]
 
 
@@ -26,3 +30,13 @@ def test_plates_typed_differently_are_one_vehicle(spark):
     current = spark.createDataFrame(rows, "policy_number string, plate_number string, product string")
     got = {tuple(r) for r in double_cover(current).collect()}
     assert got == {("AB12CD", "P-1", "mtpl", 2), ("AB12CD", "P-2", "casco", 2), ("AB12CD", "p 2", None, 2)}
+
+
+def test_history_does_not_depend_on_the_order_of_deliveries(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/policy_records.parquet")
+    folder = tempfile.mkdtemp(prefix="history-")
+    for day in (2, 0, 1, 0):
+        portfolio.add_to_history(events.where(F.pmod(F.dayofyear("received_at"), F.lit(3)) == day), folder)
+    got, expected = portfolio.read_history(spark, folder), portfolio.policy_history(spark, small_dir)
+    assert expected.count() > 0
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
