@@ -349,6 +349,40 @@ def csv_records(lines: DataFrame, columns: Mapping[str, Sequence[str]] | None =
     return joined.select(*out)
 
 
+#: How text of a type must look, spaces around it aside.
+_TYPED_TEXT = {"bigint": r"^[+-]?[0-9]+\z", "double": r"^[+-]?[0-9]+(\.[0-9]+)?\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+
+
+def csv_typed_records(lines: DataFrame, schema: str | T.StructType) -> DataFrame:
+    """Landed CSV lines with the columns of ``schema`` (bigint, double or date) in their types.
+
+    One row per non-empty data line: ``file_path``, ``line_no``, the declared columns (NULL if absent,
+    blank or not of the type), ``other_fields`` (all other columns of the file by name, as sent),
+    ``misfits`` (text of declared columns that isn't of the type), ``malformed`` and
+    ``malformed_line`` (the whole line if its field count differs from the header's; then it has no
+    fields). Of a repeated header name the first field counts.
+    """
+    types = {name: kind.simpleString() for name, kind in _declared(schema).items()}
+    unknown = sorted(set(types.values()) - set(_TYPED_TEXT))
+    if unknown:
+        raise ValueError(f"unsupported types: {', '.join(unknown)}")
+    headers = lines.where(F.col("line_no") == 1).select("file_path", csv_fields(F.col("line")).alias("_names"))
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("_values", csv_fields(F.col("line")))
+    joined = data.join(headers, "file_path", "left").withColumn("malformed", F.coalesce(F.size("_values") != F.size("_names"), F.lit(True)))
+    named = F.arrays_zip(F.col("_names").alias("name"), F.col("_values").alias("value"))
+    first = F.filter(named, lambda field, i: field["value"].isNotNull() & (F.array_position("_names", field["name"]) == i + 1))
+    none = F.create_map().cast("map<string,string>")
+    fields = joined.withColumn("_fields", F.when(F.col("malformed"), none).otherwise(F.map_from_entries(first)))
+    value = {name: F.trim(F.element_at("_fields", F.lit(name))) for name in types}
+    typed = {name: F.when(value[name].rlike(_TYPED_TEXT[kind]), value[name].try_cast(kind)) for name, kind in types.items()}
+    wrong = F.array_compact(F.array(*[F.when((value[name] != "") & typed[name].isNull(), F.lit(name)) for name in types]))
+    return fields.select(
+        "file_path", "line_no", *[column.alias(name) for name, column in typed.items()],
+        F.map_filter("_fields", lambda name, _: ~name.isin(*types)).alias("other_fields"),
+        F.map_filter("_fields", lambda name, _: F.array_contains(wrong, name)).alias("misfits"),
+        "malformed", F.when(F.col("malformed"), F.col("line")).alias("malformed_line"))
+
+
 def csv_header_names(lines: DataFrame) -> DataFrame:
     """Distinct header names over all files, one row each."""
     return lines.filter(F.col("line_no") == 1).select(F.explode(csv_fields(F.col("line"))).alias("name")).distinct()

@@ -4,6 +4,7 @@ plain Python readers on the test tables and on small files the tests write."""
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import json
 import os
@@ -219,3 +220,18 @@ def test_a_csv_line_with_many_quotes(spark):
     line = ",".join(['"a ""b"", c"'] * 10_000) + ",,last"
     fields = spark.createDataFrame([(line,)], "line string").select(L.csv_fields(F.col("line")).alias("f")).first()["f"]
     assert fields == ['a "b", c'] * 10_000 + [None, "last"]
+
+
+def test_typed_csv_records(spark):
+    rows = [("a", 1, "premium,driver_age,plate,driver_age,start_date"), ("a", 2, "12.50, 017 , AB 1,99,2026-02-28"), ("a", 3, "\"1.234,50\",18.0,,5,2026-02-30"),
+            ("a", 4, "EUR 9,9223372036854775808,x, ,"), ("a", 5, "1,2"), ("a", 6, ""), ("b", 1, "Premium"), ("b", 2, "7"), ("c", 2, "no header")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    got = {(r.file_path, r.line_no): tuple(r)[2:] for r in L.csv_typed_records(lines, "driver_age bigint, premium double, start_date date").collect()}
+    assert got == {
+        ("a", 2): (17, 12.5, dt.date(2026, 2, 28), {"plate": " AB 1"}, {}, False, None),
+        ("a", 3): (None, None, None, {}, {"premium": "1.234,50", "driver_age": "18.0", "start_date": "2026-02-30"}, False, None),
+        ("a", 4): (None, None, None, {"plate": "x"}, {"premium": "EUR 9", "driver_age": "9223372036854775808"}, False, None),
+        ("a", 5): (None, None, None, {}, {}, True, "1,2"),
+        ("b", 2): (None, None, None, {"Premium": "7"}, {}, False, None),
+        ("c", 2): (None, None, None, {}, {}, True, "no header"),
+    }
