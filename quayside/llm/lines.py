@@ -1,7 +1,8 @@
 """Delete lines that a document shares, in the same order, with an earlier one.
 
-Documents overlap when they share a line that few others have, or when most of a document
-is shared. Each line points to the first document that has it, so a line that is in every
+Documents overlap when they share a line that isn't in most documents, as a footer is, or
+when most of a document is shared. This is judged by shares, so a larger corpus of the same
+kind loses the same lines. Each line points to the first document that has it, so a line that is in every
 document still gives one pair per document, not all pairs. A later document is aligned with
 each of these in the manner of a patience diff: lines that occur once in both, the longest
 increasing run of their places, and the blocks that it forms. Line number n of several
@@ -34,7 +35,7 @@ def aligned(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def shared_lines(matches: list[dict], n_lines: int, rare: int, least_words: int) -> list[int]:
+def shared_lines(matches: list[dict], n_lines: int, least_words: int) -> list[int]:
     """Numbers of the lines to delete from a document, given its lines that earlier documents have.
 
     Aligned lines at the same distance from their places in the other document are one block.
@@ -44,7 +45,7 @@ def shared_lines(matches: list[dict], n_lines: int, rare: int, least_words: int)
         others[m["other"]][m["line"]] = m
     for found in others.values():
         run = aligned([(line, found[line]["place"]) for line in sorted(found)])
-        if 2 * len(run) < n_lines and not any(found[a]["holders"] <= rare and found[a]["words"] >= least_words for a, _ in run):
+        if 2 * len(run) < n_lines and not any(found[a]["telling"] and found[a]["words"] >= least_words for a, _ in run):
             continue
         blocks: list[list[int]] = []
         for i, (line, place) in enumerate(run):
@@ -55,11 +56,12 @@ def shared_lines(matches: list[dict], n_lines: int, rare: int, least_words: int)
     return sorted(gone)
 
 
-def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text", rare: int = 100, least_words: int = 5, name: str = "removed_lines") -> DataFrame:
+def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text", common: float = 0.5, least_words: int = 5, name: str = "removed_lines") -> DataFrame:
     """``docs`` without the lines aligned with earlier documents, and ``name``: how many lines went.
 
     Earlier means a smaller id. Two documents are aligned if they share, in order, a line of at least
-    ``least_words`` words that at most ``rare`` documents have, or half of the later one's lines.
+    ``least_words`` words that no more than the share ``common`` of all documents has (or only these
+    two), or half of the later one's lines.
     Blocks of fewer than ``least_words`` words stay, and so do lines without a word. NULL texts stay
     NULL; rows without an id, and rows that share one, don't take from each other.
     """
@@ -83,13 +85,15 @@ def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text
     texts = docs.where(F.col(id).isNotNull() & F.col(column).isNotNull()).select(F.col(id).cast("long").alias("id"), own.alias("digest"), F.col(column).alias("text"))
     lines = texts.mapInArrow(listed, "id long, digest long, n_lines int, line int, words int, key long")
     first = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("holders")).where("holders > 1")
+    limit = texts.agg(F.greatest(F.lit(2), common * F.count("*")).alias("limit"))
+    first = first.crossJoin(F.broadcast(limit)).select("key", "first", (F.col("holders") <= F.col("limit")).alias("telling"))
     matches = lines.join(first, "key").where("id > first.id")
-    match = F.struct(F.col("first.id").alias("other"), "line", F.col("first.line").alias("place"), "holders", "words")
+    match = F.struct(F.col("first.id").alias("other"), "line", F.col("first.line").alias("place"), "telling", "words")
     grouped = matches.groupBy("id", "digest", "n_lines").agg(F.collect_list(match).alias("matches"))
 
     def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gone = [shared_lines(m, n, rare, least_words) for m, n in zip(batch.column("matches").to_pylist(), batch.column("n_lines").to_pylist())]
+            gone = [shared_lines(m, n, least_words) for m, n in zip(batch.column("matches").to_pylist(), batch.column("n_lines").to_pylist())]
             yield pa.record_batch([batch.column("id"), batch.column("digest"), pa.array(gone, pa.list_(pa.int32()))], names=["id", "digest", "gone"])
 
     gone = grouped.mapInArrow(decided, "id long, digest long, gone array<int>").where(F.size("gone") > 0)

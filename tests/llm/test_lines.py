@@ -36,3 +36,11 @@ def test_a_line_in_every_document_stays_but_copies_go(spark):
     rows = [(i, f"text {i} is unlike the others here\nsecond {i}\nthird {i}\n{footer}") for i in range(300)] + [(1000 + i, rows_text) for i in range(200) for rows_text in ["one same text for all of us\nwith two lines"]]
     got = {r["doc_id"]: r["removed_lines"] for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(got[i] == 0 for i in range(300)) and got[1000] == 0 and all(got[1000 + i] == 2 for i in range(1, 200))
+
+
+def test_a_larger_corpus_of_the_same_kind_loses_the_same_lines(spark):
+    shared = "one line of a passage that some documents share"
+    for size in (40, 1200):
+        rows = [(i, f"text {i} is unlike the others here\nsecond {i}\nthird {i}" + f"\n{shared}" * (i % 4 == 0)) for i in range(size)]
+        got = {r["doc_id"]: r["removed_lines"] for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == {i: int(i % 4 == 0 and i > 0) for i in range(size)}
