@@ -2,17 +2,18 @@
 
 Documents overlap when they share a line that isn't in most documents, as a footer is, or
 when most of a document is shared. This is judged by shares, so a larger corpus of the same
-kind loses the same lines. Each line points to the first document that has it, so a line that is in every
-document still gives one pair per document, not all pairs. A later document is aligned with
-each of these in the manner of a patience diff: lines that occur once in both, the longest
-increasing run of their places, and the blocks that it forms. Line number n of several
+kind loses the same lines. Each line, and each whole text, points to the first document that
+has it, so a line that is in every document still gives one pair per document, not all pairs.
+A later document is aligned with the whole text of each of these in the manner of a patience
+diff: lines that occur once in both, the longest increasing run of their places, and the
+blocks that it forms. Line number n of several
 equal lines matches number n of the other document, which makes every line unique.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,25 +36,23 @@ def aligned(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def shared_lines(matches: list[dict], n_lines: int, least_words: int) -> list[int]:
-    """Numbers of the lines to delete from a document, given its lines that earlier documents have.
+def shared_lines(matches: list[dict], other: list[int | None], n_lines: int, least_words: int) -> list[int]:
+    """Numbers of the lines to delete from a document because of one earlier document.
 
+    ``matches`` are its lines that any earlier document has, ``other`` the keys of the earlier one's lines.
     Aligned lines at the same distance from their places in the other document are one block.
     """
-    others, gone = defaultdict(dict), set()
-    for m in matches:
-        others[m["other"]][m["line"]] = m
-    for found in others.values():
-        run = aligned([(line, found[line]["place"]) for line in sorted(found)])
-        if 2 * len(run) < n_lines and not any(found[a]["telling"] and found[a]["words"] >= least_words for a, _ in run):
-            continue
-        blocks: list[list[int]] = []
-        for i, (line, place) in enumerate(run):
-            if not i or place - line != run[i - 1][1] - run[i - 1][0]:
-                blocks.append([])
-            blocks[-1].append(line)
-        gone.update(line for block in blocks if sum(found[n]["words"] for n in block) >= least_words for line in block)
-    return sorted(gone)
+    places = {key: place for place, key in enumerate(other) if key is not None}
+    found = {m["line"]: m for m in matches if m["key"] in places}
+    run = aligned([(line, places[found[line]["key"]]) for line in sorted(found)])
+    if 2 * len(run) < n_lines and not any(found[a]["telling"] and found[a]["words"] >= least_words for a, _ in run):
+        return []
+    blocks: list[list[int]] = []
+    for i, (line, place) in enumerate(run):
+        if not i or place - line != run[i - 1][1] - run[i - 1][0]:
+            blocks.append([])
+        blocks[-1].append(line)
+    return [line for block in blocks if sum(found[n]["words"] for n in block) >= least_words for line in block]
 
 
 def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text", common: float = 0.5, least_words: int = 5, name: str = "removed_lines") -> DataFrame:
@@ -68,35 +67,41 @@ def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for id, digest, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                lines, often = text.encode().split(b"\n"), Counter()
-                sizes = [len(x.split()) for x in lines]
-                total = sum(map(bool, sizes))
-                for number, (line, words) in enumerate(zip(lines, sizes)):
-                    if words:
-                        often[line] += 1
-                        rows.append((id, digest, total, number, words, xxhash.xxh64_intdigest(line, often[line]) - (1 << 63)))
-            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, kinds)], names=names)
-
-    names = ["id", "digest", "n_lines", "line", "words", "key"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
+            keys, words = [], []
+            for content in batch.column("text").to_pylist():
+                lines, often = content.encode().split(b"\n"), Counter()
+                words.append([len(x.split()) for x in lines])
+                keys.append([])
+                for line, size in zip(lines, words[-1]):
+                    often[line] += 1
+                    keys[-1].append(xxhash.xxh64_intdigest(line, often[line]) - (1 << 63) if size else None)
+            yield pa.record_batch([batch.column("id"), batch.column("digest"), pa.array(keys, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32()))], names=["id", "digest", "keys", "words"])
+
     own = F.xxhash64(F.col(column))
     texts = docs.where(F.col(id).isNotNull() & F.col(column).isNotNull()).select(F.col(id).cast("long").alias("id"), own.alias("digest"), F.col(column).alias("text"))
-    lines = texts.mapInArrow(listed, "id long, digest long, n_lines int, line int, words int, key long")
-    first = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("holders")).where("holders > 1")
+    listing = texts.mapInArrow(listed, "id long, digest long, keys array<long>, words array<int>")
+    # The whole text counts as line -1, which leads to the first copy even if all its lines are from elsewhere.
+    whole = F.array(F.struct(F.lit(-1).alias("line"), F.col("digest").alias("key"), F.lit(0).alias("words")))
+    each = F.transform(F.arrays_zip("keys", "words"), lambda x, i: F.struct(i.alias("line"), x["keys"].alias("key"), x["words"].alias("words")))
+    n_lines = F.size(F.filter("keys", lambda k: k.isNotNull())).alias("n_lines")
+    lines = listing.select("id", "digest", n_lines, F.explode(F.concat(whole, each)).alias("at")).select("id", "digest", "n_lines", "at.*").where("key IS NOT NULL AND n_lines > 0")
+    first = lines.groupBy("key").agg(F.min(F.struct("id", "digest")).alias("first"), F.count("*").alias("holders")).where("holders > 1")
     limit = texts.agg(F.greatest(F.lit(2), common * F.count("*")).alias("limit"))
     first = first.crossJoin(F.broadcast(limit)).select("key", "first", (F.col("holders") <= F.col("limit")).alias("telling"))
-    matches = lines.join(first, "key").where("id > first.id")
-    match = F.struct(F.col("first.id").alias("other"), "line", F.col("first.line").alias("place"), "telling", "words")
-    grouped = matches.groupBy("id", "digest", "n_lines").agg(F.collect_list(match).alias("matches"))
+    shared = lines.join(first, "key").where("id > first.id")
+    match = F.struct("line", "key", "telling", "words")
+    grouped = shared.groupBy("id", "digest", "n_lines").agg(F.collect_list(match).alias("matches"), F.collect_set("first").alias("others"))
+    pairs = grouped.select("id", "digest", "n_lines", "matches", F.explode("others").alias("other"))
+    # Joined by a column of its own, so that Spark can split the task of a document that many later ones share lines with.
+    earlier = listing.dropDuplicates(["id", "digest"]).select(F.struct("id", "digest").alias("other"), F.col("keys").alias("other_keys"))
 
     def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gone = [shared_lines(m, n, least_words) for m, n in zip(batch.column("matches").to_pylist(), batch.column("n_lines").to_pylist())]
+            gone = [shared_lines(*x, least_words) for x in zip(*(batch.column(c).to_pylist() for c in ("matches", "other_keys", "n_lines")))]
             yield pa.record_batch([batch.column("id"), batch.column("digest"), pa.array(gone, pa.list_(pa.int32()))], names=["id", "digest", "gone"])
 
-    gone = grouped.mapInArrow(decided, "id long, digest long, gone array<int>").where(F.size("gone") > 0)
+    found = pairs.join(earlier, "other").select("id", "digest", "n_lines", "matches", "other_keys").mapInArrow(decided, "id long, digest long, gone array<int>")
+    gone = found.where(F.size("gone") > 0).groupBy("id", "digest").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id).cast("long").alias("own"), own.alias("own_digest"))
     joined = rows.join(gone, (F.col("own") == F.col("id")) & (F.col("own_digest") == F.col("digest")), "left")
     split = F.split(F.col("row")[column], "\n")

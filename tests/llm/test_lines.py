@@ -44,3 +44,11 @@ def test_a_larger_corpus_of_the_same_kind_loses_the_same_lines(spark):
         rows = [(i, f"text {i} is unlike the others here\nsecond {i}\nthird {i}" + f"\n{shared}" * (i % 4 == 0)) for i in range(size)]
         got = {r["doc_id"]: r["removed_lines"] for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
         assert got == {i: int(i % 4 == 0 and i > 0) for i in range(size)}
+
+
+def test_a_copy_goes_whole_though_its_original_took_lines_from_others(spark):
+    a, b = "first passage of words from one", "second passage of words from two"
+    texts = {1: f"{a}\nyes\nmine is one", 2: f"{b}\nno\nmine is two", 3: f"{a}\nyes\n{b}\nno\nown line", 4: f"{a}\nyes\n{b}\nno\nown line", 5: f"{b}\nno\n{a}\nyes", 6: f"{b}\nno\n{a}\nyes"}
+    texts |= {i: f"text {i} is unlike the others" for i in range(7, 20)}
+    got = {r["doc_id"]: r["text"] for r in remove_shared_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got[1] == texts[1] and got[2] == texts[2] and got[3] == "own line" and got[4] == got[6] == ""
