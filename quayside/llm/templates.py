@@ -2,13 +2,15 @@
 
 Words that can be swapped without changing a question are slots: numbers, units, and
 capitalised words inside a sentence. Windows of words are hashed with a typed placeholder
-in each slot, so a question and its variants share them. A match only counts if every
-value of the question was replaced by the same value throughout.
+in each slot, so a question and its variants share them. A window only counts if each of
+its values was left as it is or replaced by the same value throughout, so one odd value
+doesn't hide the words around it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,12 +75,25 @@ def windows(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(listed, "key long, id long, at int, slots array<long>")
 
 
+def consistent(windows: list[dict]) -> tuple[int, bool]:
+    """How many of the question's windows count, and whether no value was changed in these.
+
+    ``windows`` are those that a document has at one distance from their ``place`` in the question.
+    """
+    became = defaultdict(set)
+    for w in windows:
+        for asked, found in zip(w["values"], w["slots"]):
+            became[asked].add(found)
+    unchanged = {w["place"]: w["values"] == w["slots"] for w in windows if all(a == b or len(became[a]) == 1 for a, b in zip(w["values"], w["slots"]))}
+    return len(unchanged), all(unchanged.values())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", item: str = "item_id", column: str = "text", width: int = 8, least: int = 6) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_windows`` and ``verbatim`` for each document that holds a benchmark question.
 
     A question is found if ``least`` windows of ``width`` words (13 words in a row), or all of a shorter
-    one's, stand in the document at the same distance from their places in the question and its slots
-    are filled consistently; ``verbatim`` says that no value was changed. Case and punctuation around
+    one's, stand in the document at the same distance from their places in the question and their slots
+    are filled consistently; ``verbatim`` says that no value in these windows was changed. Case and punctuation around
     words don't matter. Questions shorter than ``width`` words, NULL texts and rows without an id never
     match. Repeated rows count once.
     """
@@ -86,9 +101,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", item:
     asked = windows(rows(benchmark, item), width).select("key", F.col("id").alias("item_id"), F.col("at").alias("place"), F.col("slots").alias("values"))
     sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
     matches = windows(rows(docs, id), width).join(asked, "key")
-    pairs = F.arrays_zip(F.col("values").alias("asked"), F.col("slots").alias("found"))
-    copies = matches.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.count_distinct("place").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    asked_values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
-    verbatim = F.forall("pairs", lambda p: p["asked"] == p["found"])
-    found = copies.where(F.size("pairs") == asked_values).withColumn("verbatim", verbatim).join(sizes, "item_id").where(F.col("n_windows") >= F.least(F.lit(least), "size"))
+    window = F.struct("place", "values", "slots")
+    copies = matches.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.collect_set(window).alias("windows"))
+    needed = F.least(F.lit(least), "size").alias("needed")
+    copies = copies.join(sizes, "item_id").select("doc_id", "item_id", needed, "windows").where(F.size("windows") >= F.col("needed"))
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [consistent(x) for x in batch.column("windows").to_pylist()]
+            columns = [pa.array([n for n, _ in counts], pa.int64()), pa.array([same for _, same in counts], pa.bool_())]
+            yield pa.record_batch([*batch.columns[:3], *columns], names=["doc_id", "item_id", "needed", "n_windows", "verbatim"])
+
+    found = copies.mapInArrow(judged, "doc_id long, item_id long, needed long, n_windows long, verbatim boolean").where("n_windows >= needed")
     return found.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("verbatim").alias("verbatim"))

@@ -23,3 +23,10 @@ def test_variants_are_found_and_inconsistent_ones_are_not(spark):
     got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in find_leaks(table, items).collect()}
     assert got == {(1, 100): True, (2, 100): False, (8, 101): False, (9, 100): True}
     assert find_leaks(table.limit(0), items).collect() == [] and find_leaks(table, items.limit(0)).collect() == []
+
+
+def test_one_changed_number_does_not_hide_the_words_before_it(spark):
+    question = "A farmer sells 40 eggs at the market every morning and puts the money into a jar on the shelf until 40 more eggs are sold"
+    docs = {1: question.replace("40 more", "50 more"), 2: question.split(" 40 more")[0], 3: question}
+    found = find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame([(7, question)], "item_id long, text string"))
+    assert {r["doc_id"]: r["n_windows"] for r in found.collect()} == {1: 14, 2: 14, 3: 19}
