@@ -1,7 +1,8 @@
 """Find benchmark questions in documents even if their numbers, names or units were changed.
 
 Words that can be swapped without changing a question are slots: numbers, units, and
-capitalised words inside a sentence. Windows of words are hashed with a typed placeholder
+capitalised words. One that opens a sentence may be a name or not, so windows with such a
+word are hashed under both readings. Windows of words are hashed with a typed placeholder
 in each slot, so a question and its variants share them. A window only counts if each of
 its values was left as it is or replaced by the same value throughout, so one odd value
 doesn't hide the words around it.
@@ -25,8 +26,9 @@ UNITS = frozenset(b"mm cm m km in ft yd mi inch inches feet miles meters metres
 PLACEHOLDER = {"number": 11, "unit": 12, "name": 13}
 
 
-def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its hash with slots replaced, its own hash, whether it is a slot; and the documents' offsets."""
+def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word: its hash with slots replaced, its own hash, whether it is a slot, whether it may be a name
+    that opens a sentence; and the documents' offsets."""
     data, offsets = text.flat(column)
     found = text.words(data, offsets)
     raw = text.word_hashes(data, found)
@@ -46,33 +48,44 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     hashed = text.flat(pa.array(bare, pa.binary()))
     plain = text.span_hashes(hashed[0], hashed[1][:-1], hashed[1][1:])
     codes = np.where(slot, codes, plain)[place]
-    # A capitalised word is a name unless it opens a line, a text or a sentence.
+    # A capitalised word is surely a name unless it opens a line, a text or a sentence.
     opens = np.ones(len(place), bool)
     opens[1:] = ends[place][:-1] | (data[found.starts[1:] - 1] == 10)
     opens[found.offsets[:-1][found.offsets[:-1] < len(place)]] = True
     names = capital[place] & ~opens
     codes[names] = PLACEHOLDER["name"]
-    return codes, plain[place] if len(place) else raw, slot[place] | names, found.offsets
+    return codes, plain[place] if len(place) else raw, slot[place] | names, capital[place] & opens, found.offsets
 
 
-def windows(rows: DataFrame, width: int) -> DataFrame:
-    """``key``, ``id``, ``at`` and ``slots`` (hashes of the slots' values) of every window that is at least half fixed words."""
+def windows(rows: DataFrame, width: int, short: list[int], whole: bool = False) -> DataFrame:
+    """``key``, ``id``, ``at``, ``named`` and ``slots`` (hashes of the slots' values) of every window that is at least half fixed words.
+
+    Windows have ``width`` words or one of the ``short`` lengths; if ``whole``, short ones only stand for whole texts.
+    ``named`` windows take capitalised words that open a sentence for names.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in exchange.parts(batches, "text"):
-            codes, values, slot, offsets = templates(batch.column("text"))
-            before = np.r_[0, np.cumsum(slot)]
-            starts = text.window_starts(offsets, width)
-            held = before[starts + width] - before[starts]
-            starts, held = starts[2 * held <= width], held[2 * held <= width]
-            owner = np.searchsorted(offsets, starts, side="right") - 1
-            ends = np.cumsum(held)
-            inside = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - held, held) + np.repeat(before[starts], held)
-            slots = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(values[slot][inside].view(np.int64)))
-            keys = text.span_hashes(codes, starts, starts + width).view(np.int64)
-            yield pa.record_batch([pa.array(keys), batch.column("id").take(pa.array(owner)), pa.array((starts - offsets[owner]).astype(np.int32)), slots], names=["key", "id", "at", "slots"])
-
-    return rows.mapInArrow(listed, "key long, id long, at int, slots array<long>")
+            codes, values, slot, opening, offsets = templates(batch.column("text"))
+            openings = np.r_[0, np.cumsum(opening)]
+            readings = [(False, codes, slot), (True, np.where(opening, np.uint64(PLACEHOLDER["name"]), codes), slot | opening)]
+            for length in [width, *short]:
+                places = text.window_starts(offsets, length)
+                if whole and length < width:
+                    places = places[np.repeat(np.diff(offsets) == length, np.diff(offsets))[places]]
+                for named, codes, slot in readings:
+                    before = np.r_[0, np.cumsum(slot)]
+                    starts = places[openings[places + length] > openings[places]] if named else places
+                    held = before[starts + length] - before[starts]
+                    starts, held = starts[2 * held <= length], held[2 * held <= length]
+                    owner = np.searchsorted(offsets, starts, side="right") - 1
+                    ends = np.cumsum(held)
+                    inside = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - held, held) + np.repeat(before[starts], held)
+                    slots = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(values[slot][inside].view(np.int64)))
+                    keys = text.span_hashes(codes, starts, starts + length).view(np.int64)
+                    yield pa.record_batch([pa.array(keys), batch.column("id").take(pa.array(owner)), pa.array((starts - offsets[owner]).astype(np.int32)), pa.array(np.full(len(starts), named)), slots], names=["key", "id", "at", "named", "slots"])
+
+    return rows.mapInArrow(listed, "key long, id long, at int, named boolean, slots array<long>")
 
 
 def consistent(windows: list[dict]) -> tuple[int, bool]:
@@ -80,11 +93,14 @@ def consistent(windows: list[dict]) -> tuple[int, bool]:
 
     ``windows`` are those that a document has at one distance from their ``place`` in the question.
     """
-    became = defaultdict(set)
-    for w in windows:
-        for asked, found in zip(w["values"], w["slots"]):
-            became[asked].add(found)
-    unchanged = {w["place"]: w["values"] == w["slots"] for w in windows if all(a == b or len(became[a]) == 1 for a, b in zip(w["values"], w["slots"]))}
+    unchanged = {}
+    for named in (False, True):  # words that open sentences only have a say where they are taken for names
+        became = defaultdict(set)
+        for w in windows:
+            if w["named"] <= named:
+                for asked, found in zip(w["values"], w["slots"]):
+                    became[asked].add(found)
+        unchanged |= {w["place"]: w["values"] == w["slots"] for w in windows if w["named"] <= named and all(a == b or len(became[a]) == 1 for a, b in zip(w["values"], w["slots"]))}
     return len(unchanged), all(unchanged.values())
 
 
@@ -94,14 +110,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", item:
     A question is found if ``least`` windows of ``width`` words (13 words in a row), or all of a shorter
     one's, stand in the document at the same distance from their places in the question and their slots
     are filled consistently; ``verbatim`` says that no value in these windows was changed. Case and punctuation around
-    words don't matter. Questions shorter than ``width`` words, NULL texts and rows without an id never
-    match. Repeated rows count once.
+    words don't matter. A question shorter than ``width`` words is one window. NULL texts and rows
+    without an id never match. Repeated rows count once.
     """
     rows = lambda table, key: table.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(column).cast("string").alias("text"))
-    asked = windows(rows(benchmark, item), width).select("key", F.col("id").alias("item_id"), F.col("at").alias("place"), F.col("slots").alias("values"))
+    questions = rows(benchmark, item)
+    n_words = F.size(F.array_remove(F.split("text", r"[ \t\n\x0B\f\r]+"), ""))
+    short = sorted(r["n"] for r in questions.select(n_words.alias("n")).where(F.col("n").between(1, width - 1)).distinct().collect())
+    asked = windows(questions, width, short, whole=True).select("key", F.col("named").alias("asked_named"), F.col("id").alias("item_id"), F.col("at").alias("place"), F.col("slots").alias("values"))
     sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
-    matches = windows(rows(docs, id), width).join(asked, "key")
-    window = F.struct("place", "values", "slots")
+    matches = windows(rows(docs, id), width, short).join(asked, "key").withColumn("named", F.col("named") | F.col("asked_named"))
+    window = F.struct("place", "named", "values", "slots")
     copies = matches.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("place")).alias("shift")).agg(F.collect_set(window).alias("windows"))
     needed = F.least(F.lit(least), "size").alias("needed")
     copies = copies.join(sizes, "item_id").select("doc_id", "item_id", needed, "windows").where(F.size("windows") >= F.col("needed"))

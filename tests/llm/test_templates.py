@@ -30,3 +30,11 @@ def test_one_changed_number_does_not_hide_the_words_before_it(spark):
     docs = {1: question.replace("40 more", "50 more"), 2: question.split(" 40 more")[0], 3: question}
     found = find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame([(7, question)], "item_id long, text string"))
     assert {r["doc_id"]: r["n_windows"] for r in found.collect()} == {1: 14, 2: 14, 3: 19}
+
+
+def test_names_that_open_sentences_and_short_questions(spark):
+    question = "Tom has 5 red apples. Tom buys 3 more apples. Tom gives 2 apples to Anna. How many apples does Tom have now?"
+    docs = {1: question.replace("Tom", "Maria").replace("5", "9"), 2: "So I asked: who wrote this book? Nobody knew.", 3: "Who wrote this long book?"}
+    items = spark.createDataFrame([(7, question), (8, "Who wrote this book?")], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), items)
+    assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found.collect()} == {(1, 7, False), (2, 8, True)}
