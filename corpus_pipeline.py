@@ -28,16 +28,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    groups = simhash.near_copies(docs, shingle=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("first_id")).select(docs.columns).dropDuplicates(["doc_id"])
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Texts are told apart by their hashes, since ids may be missing or shared by different texts.
+    """
+    texts = docs.withColumn("text_id", F.xxhash64("text"))
+    groups = simhash.near_copies(texts, id="text_id", shingle=4, max_bits=4).select(F.col("doc_id").alias("text_id"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")
+    least = texts.groupBy("text_id").agg(F.min(order).alias("first")).join(groups, "text_id").groupBy("component_id").agg(F.min("first").alias("first"))
+    first = least.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_id").alias("first_text"))
+    kept = texts.join(first, (F.col("text_id") == F.col("first_text")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return kept.dropDuplicates(["doc_id", "text_id"]).select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark question, whatever its numbers and names."""
-    leaks = templates.find_leaks(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    texts = docs.withColumn("text_id", F.xxhash64("text"))
+    leaks = templates.find_leaks(texts, table(spark, tables_dir, "benchmark"), id="text_id").select(F.col("doc_id").alias("text_id")).distinct()
+    return texts.join(leaks, "text_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

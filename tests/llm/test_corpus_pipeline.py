@@ -15,3 +15,14 @@ def test_stages_keep_columns_and_take_effect(spark, small_dir):
         assert 0 < now.count() <= before.count()
         assert stage(spark, before.limit(0), small_dir).collect() == []
     assert corpus_pipeline.run(spark, small_dir).select("copies").distinct().count() <= 2
+
+
+def test_documents_without_an_id_or_with_a_shared_one_are_no_near_copies(spark, small_dir):
+    # Texts are made up for the test.
+    texts = ["the harbour opens at dawn when boats return with herring", "seven violins were tuned before anyone entered that hall", "copper wire carries current better than iron of equal width"]
+    question = spark.read.parquet(f"{small_dir}/benchmark.parquet").where("text IS NOT NULL").first()["text"]
+    rows = [(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[0] + " but only in summer and never on any holiday"), (9, texts[2]), (None, texts[2]), (None, question)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, small_dir)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:4], rows[6]], key=str)
+    assert sorted(map(tuple, corpus_pipeline.drop_benchmark(spark, kept, small_dir).collect()), key=str) == sorted(rows[:4], key=str)
