@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import byte_runs, conversations, lines, mixing, passages, quality, simhash, suffix_tree, templates, token_counts
-from quayside.session import table
+from quayside.llm import byte_runs, conversations, languages, lines, mixing, passages, quality, search, simhash, suffix_tree, templates, token_counts, vector_codes
+from quayside.session import stored, table
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +63,28 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that are left without runs of 50 bytes from earlier documents."""
     return byte_runs.remove_repeated_bytes(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def vector_codes_with_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's code and squared error, with the error of all vectors of its label and a digest of the codebooks."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.learn(vectors)
+    if books is None:
+        return vectors.limit(0).selectExpr("vec_id", "'' AS code", "0L AS error", "0L AS label_error", "'' AS codebooks_sha256")
+    digest = hashlib.sha256(",".join(map(str, books.books.ravel().tolist())).encode()).hexdigest()
+    coded = stored(vector_codes.encode(vectors, books).select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; those whose hashed id is divisible by 5 are held out from learning."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = languages.predict(docs.select("doc_id", "text"), languages.learn(docs.where(~held_out)))
+    return found.select("row.doc_id", "lang_pred", "score", "ambiguous").select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark question best."""
+    return search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
