@@ -243,8 +243,8 @@ def approx_distinct_policies_daily(spark: SparkSession, tables_dir: str) -> Data
     """Estimated distinct non-empty policy numbers per UTC arrival date."""
     records = _records(spark, tables_dir)
     present = F.col("policy_number").isNotNull() & (F.trim("policy_number") != F.lit(""))
-    return records.filter(present).groupBy(utc_date(F.col("received_at")).alias("received_date")).agg(
-        F.approx_count_distinct("policy_number", 0.01).cast("double").alias("approx_policies")
+    return records.groupBy(utc_date(F.col("received_at")).alias("received_date")).agg(
+        F.approx_count_distinct(F.when(present, F.col("policy_number")), 0.01).cast("double").alias("approx_policies")
     )
 
 

@@ -149,11 +149,11 @@ def source_file_quality(records: DataFrame, checks: Sequence[Check] = STANDARD_C
 
 def unknown_broker_records(records: DataFrame, brokers: DataFrame) -> DataFrame:
     """Rows whose broker is missing ('missing'), not in the register ('unknown') or inactive ('inactive')."""
-    register = brokers.select("broker_id", F.col("active").alias("_active")).dropDuplicates(["broker_id"])
+    register = brokers.select("broker_id", F.col("active").alias("_active"), F.lit(True).alias("_known")).dropDuplicates(["broker_id"])
     joined = records.select("record_id", "broker_id").join(register, "broker_id", "left")
     reason = (
         F.when(F.col("broker_id").isNull(), F.lit("missing"))
-        .when(F.col("_active").isNull(), F.lit("unknown"))
+        .when(F.col("_known").isNull(), F.lit("unknown"))
         .when(~F.col("_active"), F.lit("inactive"))
     )
     return joined.select("record_id", "broker_id", reason.alias("reason")).filter(F.col("reason").isNotNull())

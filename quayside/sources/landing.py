@@ -130,13 +130,30 @@ def is_blank(line: Column) -> Column:
 
 
 def json_object_variant(line: Column) -> Column:
-    """The line parsed as a variant when it is exactly one JSON object, else NULL."""
+    """The line parsed as a variant when it is exactly one JSON object, else NULL.
+
+    Of a key that the object repeats, the last value counts.
+    """
     as_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     closes_as_field = F.try_parse_json(F.concat(F.lit('{"_":'), line, F.lit("}"))).isNotNull()
     single = F.try_variant_get(as_array, "$[1]", "variant").isNull()
     first = F.try_variant_get(as_array, "$[0]", "variant")
     is_object = F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
-    return F.when(closes_as_field & single & F.coalesce(is_object, F.lit(False)), first)
+    parsed = F.when(closes_as_field & single & F.coalesce(is_object, F.lit(False)), first)
+    return F.coalesce(parsed, _object_with_repeated_keys(line))
+
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _object_with_repeated_keys(line: Column) -> Column:
+    """As :func:`json_object_variant`, for objects that repeat a key, which can't be parsed as a variant at once."""
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>", _STRICT_JSON)
+    as_field = F.from_json(F.concat(F.lit('{"_":'), line, F.lit("}")), "map<string,map<string,variant>>", _STRICT_JSON)
+    entries = F.map_entries(F.element_at(as_field, F.lit("_")))
+    keys = F.transform(entries, lambda entry: entry["key"])
+    last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    return F.when((F.size(objects) == 1) & (F.size(as_field) == 1) & (F.size(last) > 0), F.to_variant_object(F.map_from_entries(last)))
 
 
 def variant_kind(v: Column) -> Column:
@@ -331,17 +348,18 @@ def csv_records(lines: DataFrame, columns: Mapping[str, Sequence[str]] | None =
     One row per non-empty data line: ``file_path``, ``line_no``, one text column per entry
     of ``columns``, which maps it to its names in headers (NULL when the file has none of
     them), and ``malformed`` (the field count differs from the header; then every field is
-    NULL). Without ``columns``, those of the policy exports.
+    NULL). Without ``columns``, those of the policy exports; of a repeated header name the
+    first field counts.
     """
-    columns = columns or {name: [name] for name in CSV_FIELDS}
-    headers = lines.filter(F.col("line_no") == 1).select("file_path", csv_header(F.col("line")).alias("_header"))
+    names = csv_header if columns else csv_fields
+    headers = lines.filter(F.col("line_no") == 1).select("file_path", names(F.col("line")).alias("_header"))
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select(
         "file_path", "line_no", csv_fields(F.col("line")).alias("_fields")
     )
     joined = data.join(headers, "file_path", "left")
     malformed = F.coalesce(F.size("_fields") != F.size("_header"), F.lit(True))
     out = [F.col("file_path"), F.col("line_no")]
-    for column, names in columns.items():
+    for column, names in (columns or {name: [name] for name in CSV_FIELDS}).items():
         places = [F.array_position(F.col("_header"), F.lit(name)).cast("int") for name in names]
         found = [F.when(~malformed & (pos > 0), F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1)))) for pos in places]
         out.append(_first_present(found).alias(column))
@@ -360,13 +378,14 @@ def csv_typed_records(lines: DataFrame, schema: str | T.StructType) -> DataFrame
     blank or not of the type), ``other_fields`` (all other columns of the file by name, as sent),
     ``misfits`` (text of declared columns that isn't of the type), ``malformed`` and
     ``malformed_line`` (the whole line if its field count differs from the header's; then it has no
-    fields). Of a repeated header name the first field counts.
+    fields). Of a repeated header name the first field counts; a column without a name is called ``''``.
     """
     types = {name: kind.simpleString() for name, kind in _declared(schema).items()}
     unknown = sorted(set(types.values()) - set(_TYPED_TEXT))
     if unknown:
         raise ValueError(f"unsupported types: {', '.join(unknown)}")
-    headers = lines.where(F.col("line_no") == 1).select("file_path", csv_fields(F.col("line")).alias("_names"))
+    names = F.transform(csv_fields(F.col("line")), lambda name: F.coalesce(name, F.lit("")))
+    headers = lines.where(F.col("line_no") == 1).select("file_path", names.alias("_names"))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("_values", csv_fields(F.col("line")))
     joined = data.join(headers, "file_path", "left").withColumn("malformed", F.coalesce(F.size("_values") != F.size("_names"), F.lit(True)))
     named = F.arrays_zip(F.col("_names").alias("name"), F.col("_values").alias("value"))

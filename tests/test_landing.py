@@ -235,3 +235,19 @@ def test_typed_csv_records(spark):
         ("b", 2): (None, None, None, {"Premium": "7"}, {}, False, None),
         ("c", 2): (None, None, None, {}, {}, True, "no header"),
     }
+
+
+def test_an_object_that_repeats_a_key_is_a_record_with_its_last_value(spark):
+    lines = ['{"policy_number":"A","driver_age":17,"driver_age":30}', '{"plate_number":1,"plate_number":null,"driver":{"age":20}}',
+             '{"driver_age":1,"driver_age":2} x', '{"driver_age":1,"driver_age":2}]', '{"driver_age":1,"driver_age":2},{}', '{"driver_age":1,"driver_age":2,}']
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_path string, line_no int, line string")
+    text = [F.try_variant_get(name, "$", "string").alias(name) for name in L.JSON_TEXT_FIELDS]
+    got = L.json_records(rows).orderBy("line_no").select(*text, "driver.age", L.CORRUPT_COLUMN).collect()
+    assert [tuple(r) for r in got] == [("A", "30", None, None, None), (None, None, None, 20, None), *((None, None, None, None, line) for line in lines[2:])]
+
+
+def test_csv_columns_without_a_name_and_repeated_ones(spark):
+    rows = [("a", 1, "driver_age,,driver_age"), ("a", 2, "20,x,30")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    assert L.csv_records(lines).select("driver_age", "malformed").collect() == [("20", False)]
+    assert L.csv_typed_records(lines, "driver_age bigint").select("driver_age", "other_fields").collect() == [(20, {"": "x"})]

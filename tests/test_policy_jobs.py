@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 
 from quayside.jobs import policies
+from quayside.operators.reports import unknown_broker_records
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -33,3 +36,15 @@ def test_job_matches_sql(spark, sf_dir, name, sql):
     got = getattr(policies, name)(spark, sf_dir)
     expected = duck(sf_dir).execute(sql)
     assert_same_rows(got, expected)
+
+
+def test_a_registered_broker_of_unknown_activity_is_not_unknown(spark):
+    records = spark.createDataFrame([(1, 10), (2, 11), (3, 12), (4, None)], "record_id long, broker_id long")
+    brokers = spark.createDataFrame([(10, None), (11, False)], "broker_id long, active boolean")
+    assert sorted(map(tuple, unknown_broker_records(records, brokers).collect())) == [(2, 11, "inactive"), (3, 12, "unknown"), (4, None, "missing")]
+
+
+def test_a_day_without_policy_numbers_has_a_row(spark, tmp_path):
+    rows = [(" ", datetime(2026, 3, 1, 5)), ("A", datetime(2026, 3, 2, 5)), (None, datetime(2026, 3, 2, 6))]
+    spark.createDataFrame(rows, "policy_number string, received_at timestamp").write.parquet(f"{tmp_path}/policy_records.parquet")
+    assert sorted(tuple(r) for r in policies.approx_distinct_policies_daily(spark, str(tmp_path)).collect()) == [(date(2026, 3, 1), 0.0), (date(2026, 3, 2), 1.0)]
