@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators import price_history
 from quayside.operators import pricing as P
 from quayside.session import fresh_dir, shared_root, table
 
@@ -57,6 +58,22 @@ def price_book_repair(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/repaired")
 
 
+def price_book_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every price that a repair changed, per book and run, as books are repaired again after each day's edits.
+
+    Writes what the next run starts from (``books``, and ``other_prices`` for keys that the repair doesn't
+    know) and the edits that can't be applied, with their reasons, as Parquet below ``out_dir``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "price-history")
+    prices = _prices(spark, tables_dir)
+    grid = P.price_grid(prices)
+    edits, unusable = price_history.sort_edits(table(spark, tables_dir, "price_edits"), grid)
+    price_history.replay(grid, edits).write.mode("overwrite").parquet(f"{out_dir}/books")
+    price_history.other_prices(P.accepted_unknown_rows(prices, grid), edits).write.mode("overwrite").parquet(f"{out_dir}/other_prices")
+    unusable.write.mode("overwrite").parquet(f"{out_dir}/unusable_edits")
+    return spark.read.parquet(f"{out_dir}/books").selectExpr("book_id", "inline(changes)")
+
+
 def price_fix_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per correction of the repair sweep, numbered in message order."""
     _repaired, fixes, _rejected = P.repair_prices(_prices(spark, tables_dir))
