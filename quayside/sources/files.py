@@ -3,7 +3,8 @@
 A source is ``{name, path, format}`` with format ``json`` or ``csv`` in any case, and
 optionally ``schema`` (column names and types, as in SQL); a
 sink is ``{name, input, paths, format, saveMode}`` with save mode ``overwrite`` or
-``append`` in any case. Every sink is checked before anything is written.
+``append`` in any case, and optionally ``options`` of Spark's writer, for example
+``EXACT_TIMES``. Every sink is checked before anything is written.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 FORMATS = ("json", "csv")
 SAVE_MODES = ("overwrite", "append")
+#: Writer options that keep microseconds; without them JSON and CSV files hold milliseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def read_source(spark: SparkSession, source: Mapping, root: str | None = None, fields: Iterable[str] = ()) -> DataFrame:
@@ -73,13 +76,13 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_frame(df: DataFrame, path: str, fmt: str, mode: str) -> int:
+def write_frame(df: DataFrame, path: str, fmt: str, mode: str, options: Mapping[str, str] | None = None) -> int:
     """Write ``df`` to one folder and return the number of rows written, counted
     during the write itself."""
     fmt, mode = fmt.lower(), mode.lower()
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode)
+    writer = observed.write.mode(mode).options(**(options or {}))
     if fmt == "json":
         writer.json(path)
     elif fmt == "csv":
@@ -111,7 +114,7 @@ def write_sink(df: DataFrame, sink: Mapping, root: str | None = None, attempts:
         for path in paths:
             for attempt in range(1, attempts + 1):
                 try:
-                    rows = write_frame(out, resolve(path, root), fmt, mode)
+                    rows = write_frame(out, resolve(path, root), fmt, mode, sink.get("options"))
                     break
                 except Exception:
                     if attempt == attempts:
