@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import price_history
+from quayside.operators import least_change, price_history
 from quayside.operators import pricing as P
 from quayside.session import fresh_dir, shared_root, table
 
@@ -74,6 +74,18 @@ def price_book_history(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/books").selectExpr("book_id", "inline(changes)")
 
 
+def price_least_change(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every readable book with prices that keep all ordering rules and lie as close to the old ones as possible.
+
+    Writes these prices and the rows of books set aside, with their reasons, as Parquet below ``out_dir``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "least-change")
+    prices = _prices(spark, tables_dir)
+    P.rejected_rows(prices).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    least_change.repair_least(prices).write.mode("overwrite").parquet(f"{out_dir}/repaired")
+    return spark.read.parquet(f"{out_dir}/repaired")
+
+
 def price_fix_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per correction of the repair sweep, numbered in message order."""
     _repaired, fixes, _rejected = P.repair_prices(_prices(spark, tables_dir))
