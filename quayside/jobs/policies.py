@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_date
-from quayside.operators import reports
+from quayside.operators import causes, outliers, reports
 from quayside.operators.fields import add_fields
 from quayside.operators.validation import STANDARD_CHECKS, Check, Validation, validation_counts as _counts
 from quayside.session import fresh_dir, run_instant, table
@@ -256,6 +256,16 @@ def approx_driver_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def premium_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted policy events whose premium is impossible or far from that of comparable policies."""
+    return outliers.premium_outliers(Validation(_records(spark, tables_dir), STANDARD_CHECKS).ok())
+
+
+def rejection_rise_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brokers, products and other combinations of values behind each weekly rise in rejections."""
+    return causes.rejection_rise_causes(_records(spark, tables_dir))
+
+
 def reject_audit_sample(spark: SparkSession, tables_dir: str, seed: int = 17, per_key: int = 50) -> DataFrame:
     """A repeatable random sample of up to ``per_key`` distinct rejected record ids per error key."""
     reasons = reports.rejection_reasons(_records(spark, tables_dir))
