@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.dataflow import check_document, check_dataflow, parse_document, run_dataflow
-from quayside.session import ship_code, table
+from quayside.plans.replay import changed_verdicts
+from quayside.session import fresh_dir, ship_code, table
 
 log = logging.getLogger(__name__)
 
@@ -42,16 +43,9 @@ def dataflow_spec_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_documents(table(spark, tables_dir, "dataflow_specs"))
 
 
-def run_documents(spark: SparkSession, specs: DataFrame, root_of: Callable[[int], str],
-                  now: _dt.datetime | None = None) -> DataFrame:
-    """Run every runnable dataflow of every document, with paths below ``root_of(spec_id)``.
-
-    For each document that parses, the first dataflow of each name runs unless the
-    check finds a problem in it; such a dataflow writes nothing. Documents are
-    control metadata, read once on the driver; each dataflow's reading, validation
-    and writing runs as Spark jobs. Returns one row per sink path written.
-    """
-    report: list[tuple] = []
+def runnable_dataflows(specs: DataFrame) -> Iterator[tuple[int, str, Mapping]]:
+    """The first dataflow of each name in every document that parses, unless it has a problem, with the
+    document's id. Documents are control metadata, read on the driver one by one."""
     for spec in specs.select("spec_id", "document").orderBy("spec_id").toLocalIterator():
         doc = parse_document(spec.document)
         if doc is None or not isinstance(doc.get("dataflows"), list):
@@ -62,10 +56,37 @@ def run_documents(spark: SparkSession, specs: DataFrame, root_of: Callable[[int]
             if not isinstance(name, str) or name in seen:
                 continue
             seen.add(name)
-            if check_dataflow(flow):
-                continue
-            run = run_dataflow(spark, {"dataflows": [flow]}, name, root=root_of(spec.spec_id), now=now)
-            for sink, path, rows in run.written:
-                report.append((spec.spec_id, name, sink, path, rows))
-            log.info("spec %s dataflow %s wrote %d paths", spec.spec_id, name, len(run.written))
+            if not check_dataflow(flow):
+                yield spec.spec_id, name, flow
+
+
+def rule_change_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Policy events that the checks of a stored dataflow would judge otherwise than today's.
+
+    Checks that don't fit the events are written, with the reason, as Parquet below ``out_dir``.
+    """
+    specs = table(spark, tables_dir, "dataflow_specs")
+    flawed = {(spec_id, name) for spec_id, name in check_documents(specs).select("spec_id", "dataflow").toLocalIterator()}
+    flows = [x for x in runnable_dataflows(specs) if x[:2] not in flawed]
+    changes, unfit = changed_verdicts(table(spark, tables_dir, "policy_records"), flows)
+    report = spark.createDataFrame(unfit, "spec_id long, dataflow string, check string, problem string")
+    report.write.mode("overwrite").parquet(f"{out_dir or fresh_dir(spark, 'rule-replay')}/unfit_checks")
+    return changes
+
+
+def run_documents(spark: SparkSession, specs: DataFrame, root_of: Callable[[int], str],
+                  now: _dt.datetime | None = None) -> DataFrame:
+    """Run every runnable dataflow of every document, with paths below ``root_of(spec_id)``.
+
+    For each document that parses, the first dataflow of each name runs unless the
+    check finds a problem in it; such a dataflow writes nothing. Documents are
+    control metadata, read once on the driver; each dataflow's reading, validation
+    and writing runs as Spark jobs. Returns one row per sink path written.
+    """
+    report: list[tuple] = []
+    for spec_id, name, flow in runnable_dataflows(specs):
+        run = run_dataflow(spark, {"dataflows": [flow]}, name, root=root_of(spec_id), now=now)
+        for sink, path, rows in run.written:
+            report.append((spec_id, name, sink, path, rows))
+        log.info("spec %s dataflow %s wrote %d paths", spec_id, name, len(run.written))
     return spark.createDataFrame(report, RUN_SCHEMA)

@@ -3,15 +3,68 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.functions.dates import utc_date
 from quayside.jobs.policies import POLICY_CURRENT_UPSERT_SQL, STANDARD_FLAGS_SQL
-from quayside.operators import portfolio
+from quayside.operators import anonymous, portfolio
 from quayside.operators.current import latest_per_key
 from quayside.operators.validation import STANDARD_CHECKS, Validation
 from quayside.session import fresh_dir, table
 from quayside.streaming.tables import versions
 
 
+def policy_anonymous_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current policies for analysts, in groups of ten or more that age, licence years, country and product don't tell apart."""
+    accepted = Validation(table(spark, tables_dir, "policy_records"), STANDARD_CHECKS).ok()
+    current = latest_per_key(accepted, columns=("driver_age", "product", "premium", "driver"))
+    return anonymous.anonymous_extract(current.select("driver.country", "product", "driver_age", "driver.licence_years", "premium"))
+
+
+def close_months(records: DataFrame, brokers: DataFrame, out_dir: str) -> DataFrame:
+    """State the portfolio at the end of every month in which records arrived, and keep what was stated.
+
+    Each closing merges its month's arrivals into the policy states of the one before and writes its statement
+    to ``out_dir``; closings that are already there are left as they are. Returns every statement beside the one
+    before it.
+    """
+    spark, arrived = records.sparkSession, utc_date(F.col("received_at"))
+    number = F.year(arrived) * 100 + F.month(arrived)
+    closings = sorted(r[0] for r in records.select(number).distinct().collect())
+    for closing in closings:
+        done = versions(spark, f"{out_dir}/statements", "closing=")
+        if closing in done:
+            continue
+        earlier = [x for x in done if x < closing]
+        before = spark.read.parquet(f"{out_dir}/states/closing={earlier[-1]}") if earlier else None
+        portfolio.month_states(records.where(number == closing), before=before).write.mode("overwrite").parquet(f"{out_dir}/states/closing={closing}")
+        stated = portfolio.portfolio_of(spark.read.parquet(f"{out_dir}/states/closing={closing}"), brokers)
+        in_time = F.year("month_end") * 100 + F.month("month_end") <= closing
+        stated.where(in_time).write.mode("overwrite").parquet(f"{out_dir}/statements/closing={closing}")
+    return restatements(spark, out_dir)
+
+
+STATED = "month_end date, broker_id long, policies long, priced long, premium double, commission double"
+
+
+def restatements(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What each stored closing states for every month and broker, and what the closing before stated."""
+    closings = versions(spark, f"{out_dir}/statements", "closing=")
+    stated = spark.read.schema(f"{STATED}, closing int").parquet(f"{out_dir}/statements") if closings else spark.createDataFrame([], f"{STATED}, closing int")
+    later = F.create_map(*(F.lit(x) for pair in zip(closings, closings[1:]) for x in pair)).cast("map<int,int>")
+    values = ("policies", "premium", "commission")
+    own = stated.select("closing", "month_end", "broker_id", F.struct(*values).alias("own"))
+    before = stated.select(F.try_element_at(later, F.col("closing")).alias("closing"), "month_end", "broker_id", F.struct(*values).alias("before")).where("closing IS NOT NULL")
+    both = own.unionByName(before, allowMissingColumns=True).groupBy("closing", "month_end", "broker_id").agg(F.max("own").alias("own"), F.max("before").alias("before"))
+    day = F.last_day(F.to_date(F.col("closing").cast("string"), "yyyyMM")).alias("closing")
+    return both.select(day, "month_end", "broker_id", *(f"own.{name}" for name in values), *(F.col(f"before.{name}").alias(f"{name}_before") for name in values))
+
+
+def commission_restatement(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each broker's portfolio and commission at every monthly closing, beside what the closing before stated."""
+    return close_months(table(spark, tables_dir, "policy_records"), table(spark, tables_dir, "brokers"), out_dir or fresh_dir(spark, "closings"))
+
+
 def vehicle_double_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles that stand on more than one current policy, however their plates were typed."""
     accepted = Validation(table(spark, tables_dir, "policy_records"), STANDARD_CHECKS).ok()

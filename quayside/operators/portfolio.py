@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import MICROS_PER_HOUR, utc_date
-from quayside.operators.current import latest_per_key
+from quayside.operators.current import latest_per_key, merge_current
 from quayside.operators.validation import STANDARD_CHECKS, Check, Validation
 
 #: What a policy's state consists of.
@@ -60,14 +60,23 @@ def month_end_portfolio(records: DataFrame, brokers: DataFrame, checks: Sequence
     A policy keeps the state of its latest accepted event until a later month changes it. States are
     summed per broker and span of months before the spans are spread over their months.
     """
-    events = Validation(records, checks).ok().where("event_ts IS NOT NULL").withColumn("month", F.trunc(utc_date(F.col("event_ts")), "month"))
-    keyed = events.withColumn("key", F.struct("policy_number", "month"))
-    states = latest_per_key(keyed, "key", columns=["broker_id", "premium"])
+    return portfolio_of(month_states(records, checks), brokers)
+
+
+def month_states(records: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS, before: DataFrame | None = None) -> DataFrame:
+    """The latest accepted event of each policy and month (``key``), merged into the states ``before``."""
+    events = Validation(records, checks).ok().where("event_ts IS NOT NULL")
+    month = F.trunc(utc_date(F.col("event_ts")), "month").alias("month")
+    return merge_current(before, events.withColumn("key", F.struct("policy_number", month)), "key", columns=("key", "broker_id", "premium"))
+
+
+def portfolio_of(states: DataFrame, brokers: DataFrame) -> DataFrame:
+    """The month-end portfolio of :func:`month_states`."""
     following = F.lead("key.month").over(Window.partitionBy("key.policy_number").orderBy("key.month"))
     priced = F.abs("premium") < F.lit(float("inf"))
     spans = states.select(F.col("key.month").alias("since"), following.alias("until"), "broker_id", F.when(priced, F.col("premium")).alias("premium"))
     spans = spans.groupBy("since", "until", "broker_id").agg(F.count("*").alias("policies"), F.count("premium").alias("priced"), F.sum("premium").alias("premium"))
-    months = events.select("month").distinct()
+    months = states.select("key.month").distinct()
     last = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
     held = F.sequence("since", F.coalesce(F.add_months("until", -1), last), F.expr("INTERVAL 1 MONTH"))
     monthly = spans.withColumn("month", F.explode(held)).join(months, "month", "left_semi")

@@ -153,11 +153,11 @@ def test_a_failed_write_is_repeated_alone(spark, monkeypatch):
     root = _landed("a.json", '{"policy_number": "P1", "driver_age": 30, "plate_number": "A"}\n{"policy_number": "P2"}')
     write, failures = files.write_frame, ["rejected"]
 
-    def failing(df, path, fmt, mode):
+    def failing(df, path, *how):
         if failures and path.endswith(failures[0]):
             failures.pop()
             raise OSError("made up for the test")
-        return write(df, path, fmt, mode)
+        return write(df, path, *how)
 
     monkeypatch.setattr(files, "write_frame", failing)
     doc = _doc(**{"sinks.0.saveMode": "append", "sinks.1.saveMode": "append"})
