@@ -7,13 +7,35 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_date
 from quayside.jobs.policies import POLICY_CURRENT_UPSERT_SQL, STANDARD_FLAGS_SQL
-from quayside.operators import anonymous, portfolio
+from quayside.operators import anonymous, plates, portfolio
 from quayside.operators.current import latest_per_key
 from quayside.operators.validation import STANDARD_CHECKS, Validation
 from quayside.session import fresh_dir, table
 from quayside.streaming.tables import versions
 
 
+def vehicle_cover_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When vehicles had no policy between two covers (``gap``) or stood on several at once (``overlap``)."""
+    levels = portfolio.cover_levels(table(spark, tables_dir, "policy_records"))
+    kind = F.when((F.col("policies") == 0) & F.col("until").isNotNull(), "gap").when(F.col("policies") > 1, "overlap")
+    return levels.select("plate", kind.alias("kind"), "since", "until", "policies").where("kind IS NOT NULL")
+
+
+def mistyped_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates of accepted policy events that differ from a more common one by a single typing error."""
+    return plates.mistyped_plates(Validation(table(spark, tables_dir, "policy_records"), STANDARD_CHECKS).ok())
+
+
+def monthly_vehicles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """About how many vehicles each broker sends per month, and how many it had sent the month before.
+
+    The daily sketches that this comes from are kept as Parquet below ``out_dir`` and answer for any other days.
+    """
+    out_dir = out_dir or fresh_dir(spark, "vehicles")
+    plates.vehicle_sketches(table(spark, tables_dir, "policy_records")).write.mode("overwrite").parquet(f"{out_dir}/daily")
+    return plates.monthly_vehicles(spark.read.parquet(f"{out_dir}/daily"))
+
+
 def policy_anonymous_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current policies for analysts, in groups of ten or more that age, licence years, country and product don't tell apart."""
     accepted = Validation(table(spark, tables_dir, "policy_records"), STANDARD_CHECKS).ok()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_date
 from quayside.operators.validation import STANDARD_CHECKS, Check, Validation
+from quayside.session import stored
 
 #: Columns whose values may explain a rise, by the name they get.
 TRAITS = {"broker_id": "broker_id", "product": "product", "variant": "variant", "deductible": "deductible", "country": "driver.country"}
@@ -41,7 +42,8 @@ def rejection_rise_causes(records: DataFrame, checks: Sequence[Check] = STANDARD
     rises = changes.groupingSets(sets, "week_start", *traits).agg(F.sum("rows").alias("rows"), F.sum("rows_before").alias("rows_before"), F.sum("rise").alias("rise"), *free)
     rises = rises.where("rise > 0")
     named = F.array_compact(F.array(*(F.when(F.col(f"_{name}") == 0, F.lit(name)) for name in traits)))
-    rises = rises.withColumn("names", named).drop(*(f"_{name}" for name in traits))
+    # Stored, since the weeks' own rises and both sides of the comparison below are taken from it.
+    rises = stored(rises.withColumn("names", named).drop(*(f"_{name}" for name in traits)), "rises")
     weeks = rises.where((F.size("names") == 0) & (F.col("rows_before") > 0)).select("week_start", F.col("rows").alias("week_rows"), F.col("rise").alias("week_rise"))
     half = 2 * F.col("rise") >= F.col("week_rise")
     much = F.col("rise").cast("decimal(38,0)") * F.col("week_rows") >= 2 * F.col("rows").cast("decimal(38,0)") * F.col("week_rise")

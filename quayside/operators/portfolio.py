@@ -96,12 +96,30 @@ def last_arrived(events: DataFrame) -> DataFrame:
     return latest.select("key.policy_number", "key.event_ts", "received_at", "record_id", *STATE)
 
 
-def policy_states(events: DataFrame) -> DataFrame:
+def policy_states(events: DataFrame, state: Sequence[str] = STATE) -> DataFrame:
     """Every state of each policy with the time it was valid, from ``last_arrived`` events.
 
-    An event that changes none of the ``STATE`` columns continues the state before it.
+    An event that changes none of the ``state`` columns continues the state before it.
     """
     in_time = Window.partitionBy("policy_number").orderBy("event_ts")
-    before = F.lag(F.struct(*STATE)).over(in_time)
-    changes = events.withColumn("same", F.struct(*STATE).eqNullSafe(before)).where("NOT same")
-    return changes.select("policy_number", F.col("event_ts").alias("valid_from"), F.lead("event_ts").over(in_time).alias("valid_to"), "record_id", *STATE)
+    before = F.lag(F.struct(*state)).over(in_time)
+    changes = events.withColumn("same", F.struct(*state).eqNullSafe(before)).where("NOT same")
+    return changes.select("policy_number", F.col("event_ts").alias("valid_from"), F.lead("event_ts").over(in_time).alias("valid_to"), "record_id", *state)
+
+
+def cover_levels(records: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
+    """How many policies cover each vehicle at any time: ``plate``, ``since``, ``until`` and ``policies``.
+
+    A policy covers the vehicle of its latest accepted event until an event names another. Plates and policy
+    numbers are compared in their plain form; empty ones are left out. The last level of a vehicle has no end.
+    Covers that begin and end count one up and one down at their instant, so a vehicle has a row for each
+    instant at which its number of policies changes, however many policies do.
+    """
+    accepted = Validation(records.withColumn("plain", F.struct(plain_form("policy_number").alias("policy"), plain_form("plate_number").alias("plate"))), checks).ok()
+    plain = accepted.where("event_ts IS NOT NULL AND plain.policy != ''").withColumns({"policy_number": F.col("plain.policy"), "plate_number": F.col("plain.plate")})
+    states = policy_states(last_arrived(plain), ("plate_number",)).where("plate_number != ''")
+    ends = F.inline(F.array(F.struct(F.col("valid_from").alias("since"), F.lit(1).alias("change")), F.struct(F.col("valid_to").alias("since"), F.lit(-1).alias("change"))))
+    changes = states.select(F.col("plate_number").alias("plate"), ends).where("since IS NOT NULL")
+    changes = changes.groupBy("plate", "since").agg(F.sum("change").alias("change")).where("change != 0")
+    in_time = Window.partitionBy("plate").orderBy("since")
+    return changes.select("plate", "since", F.lead("since").over(in_time).alias("until"), F.sum("change").over(in_time).alias("policies"))
