@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_date
-from quayside.operators import causes, outliers, reports
+from quayside.operators import causes, dependencies, outliers, reports
 from quayside.operators.fields import add_fields
 from quayside.operators.validation import STANDARD_CHECKS, Check, Validation, validation_counts as _counts
 from quayside.session import fresh_dir, run_instant, table
@@ -261,6 +261,14 @@ def premium_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.premium_outliers(Validation(_records(spark, tables_dir), STANDARD_CHECKS).ok())
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the policy events that determine another one with at most 1% exceptions."""
+    names = ("policy_number", "driver_age", "plate_number", "broker_id", "product", "variant", "deductible", "source_file")
+    columns = {name: F.col(name) for name in names}
+    columns |= {"received_date": utc_date(F.col("received_at"))} | {f"driver.{name}": F.col(f"driver.{name}") for name in ("age", "licence_years", "country")}
+    return dependencies.column_dependencies(_records(spark, tables_dir), columns)
+
+
 def rejection_rise_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The brokers, products and other combinations of values behind each weekly rise in rejections."""
     return causes.rejection_rise_causes(_records(spark, tables_dir))
