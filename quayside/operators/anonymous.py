@@ -7,8 +7,9 @@ on counts per distinct pair of values, so their size doesn't grow with the numbe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +20,26 @@ LEAST = 10
 RANGES = "age_from long, age_to long, licence_from int, licence_to int"
 
 
-def cut(counts: pd.DataFrame, least: int) -> Iterator[pd.DataFrame]:
-    """Groups of ``counts`` (columns ``x``, ``y``, ``rows``) that can't be cut in two with ``least`` rows each.
+def cut(values: Sequence[np.ndarray], rows: np.ndarray, least: int) -> Iterator[np.ndarray]:
+    """Groups of entries, by their places, that can't be cut in two with ``least`` rows each at one of the ``values``.
 
-    The column with the most even cut goes first, so groups stay small.
+    The most even cut comes first, so groups stay small.
     """
-    best, half = None, counts["rows"].sum() / 2
-    for name in ("x", "y"):
-        below = counts.groupby(name)["rows"].sum().cumsum()
-        fits = below[(below >= least) & (2 * half - below >= least)]
-        if len(fits):
-            nearest = (fits - half).abs()
-            if best is None or nearest.min() < best[0]:
-                best = nearest.min(), name, nearest.idxmin()
-    if best is None:
-        yield counts
-        return
-    low = counts[best[1]] <= best[2]
-    yield from cut(counts[low], least)
-    yield from cut(counts[~low], least)
+    waiting = [np.arange(len(rows))]
+    while waiting:
+        group = waiting.pop()
+        best, half = None, rows[group].sum() / 2
+        for column in values:
+            distinct, place = np.unique(column[group], return_inverse=True)
+            below = np.cumsum(np.bincount(place, rows[group]))
+            uneven = np.where((below >= least) & (2 * half - below >= least), np.abs(below - half), np.inf)
+            at = uneven.argmin()
+            if uneven[at] < (best[0] if best else np.inf):
+                best = uneven[at], column[group] <= distinct[at]
+        if best:
+            waiting += [group[best[1]], group[~best[1]]]
+        else:
+            yield group
 
 
 def anonymous_extract(policies: DataFrame, least: int = LEAST) -> DataFrame:
@@ -52,14 +54,15 @@ def anonymous_extract(policies: DataFrame, least: int = LEAST) -> DataFrame:
     counts = policies.groupBy(*values).agg(F.count("*").alias("rows"))
 
     def grouped(cells: pd.DataFrame) -> pd.DataFrame:
-        if cells["rows"].sum() < least:
-            return cells.iloc[:0].reindex(columns=[*values, "age_from", "age_to", "licence_from", "licence_to"])
         known = cells["licence_years"].notna().all()
-        plain = pd.DataFrame({"x": cells["driver_age"], "y": cells["licence_years"] if known else 0, "rows": cells["rows"]})
-        for group in cut(plain, least):
-            cells.loc[group.index, ["age_from", "age_to"]] = group["x"].min(), group["x"].max()
-            cells.loc[group.index, ["licence_from", "licence_to"]] = (group["y"].min(), group["y"].max()) if known else (None, None)
-        return cells[[*values, "age_from", "age_to", "licence_from", "licence_to"]]
+        traits = {"age": cells["driver_age"].to_numpy(np.int64)} | ({"licence": cells["licence_years"].to_numpy(np.int64)} if known else {})
+        rows = cells["rows"].to_numpy()
+        ranges = {f"{trait}_{end}": np.zeros(len(cells), np.int64) for trait in traits for end in ("from", "to")}
+        for group in cut(list(traits.values()), rows, least):
+            for trait, known_values in traits.items():
+                ranges[f"{trait}_from"][group], ranges[f"{trait}_to"][group] = known_values[group].min(), known_values[group].max()
+        cells = cells.assign(**{"licence_from": None, "licence_to": None} | ranges)[[*values, "age_from", "age_to", "licence_from", "licence_to"]]
+        return cells if rows.sum() >= least else cells.iloc[:0]
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in counts.select(*values).dtypes)
     groups = counts.groupBy(*pool, F.col("licence_years").isNull()).applyInPandas(grouped, f"{kinds}, {RANGES}")
