@@ -19,7 +19,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     each other by number, then role and text; a turn logged twice in one conversation counts once.
     Of logs with the same turns the smallest id stays, and ``copies`` says how many there were. NULL
     roles and texts differ from empty ones in comparison and are written as empty. Turns without a
-    ``conv_id`` are one conversation. A conversation has to fit in a row, as its text does.
+    ``conv_id`` are one conversation. A conversation has to fit in a row, as its text does. A turn marker
+    that a role or text contains itself gets a space after its ``<``, so that nobody can write turns of others.
     """
     turns = turns.select("conv_id", "turn", "role", "text")
     marks = [F.xxhash64(F.lit(seed), "role", F.col("role").isNull(), "text", F.col("text").isNull()).alias(name) for seed, name in ((1, "a"), (2, "b"))]
@@ -33,7 +34,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     longer = prefixes.where("not last").select("length", "a", "b").distinct()
     kept = whole.join(longer, ["length", "a", "b"], "left_anti").select(F.col("conv_id").alias("kept_id"), F.col("length").cast("long").alias("n_turns"), "copies")
 
-    written = F.transform("turns", lambda t: F.concat(F.lit("<|im_start|>"), F.coalesce(t["role"], F.lit("")), F.lit("\n"), F.coalesce(t["text"], F.lit("")), F.lit("<|im_end|>\n")))
+    said = lambda value: F.regexp_replace(F.coalesce(value, F.lit("")), r"<(?=\|im_(start|end)\|>)", "< ")
+    written = F.transform("turns", lambda t: F.concat(F.lit("<|im_start|>"), said(t["role"]), F.lit("\n"), said(t["text"]), F.lit("<|im_end|>\n")))
     return (
         turns.join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")))
         .groupBy("conv_id", "n_turns", "copies")

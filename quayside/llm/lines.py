@@ -36,15 +36,14 @@ def aligned(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def shared_lines(matches: list[dict], other: list[int | None], n_lines: int, least_words: int) -> list[int]:
+def shared_lines(common: list[dict], n_lines: int, least_words: int) -> list[int]:
     """Numbers of the lines to delete from a document because of one earlier document.
 
-    ``matches`` are its lines that any earlier document has, ``other`` the keys of the earlier one's lines.
-    Aligned lines at the same distance from their places in the other document are one block.
+    ``common`` are the lines that both have, with their ``place`` in the earlier one. Aligned lines at
+    the same distance from their places in the other document are one block.
     """
-    places = {key: place for place, key in enumerate(other) if key is not None}
-    found = {m["line"]: m for m in matches if m["key"] in places}
-    run = aligned([(line, places[found[line]["key"]]) for line in sorted(found)])
+    found = {m["line"]: m for m in common}
+    run = aligned([(line, found[line]["place"]) for line in sorted(found)])
     if 2 * len(run) < n_lines and not any(found[a]["telling"] and found[a]["words"] >= least_words for a, _ in run):
         return []
     blocks: list[list[int]] = []
@@ -79,7 +78,7 @@ def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text
 
     own = F.xxhash64(F.col(column))
     texts = docs.where(F.col(id).isNotNull() & F.col(column).isNotNull()).select(F.col(id).cast("long").alias("id"), own.alias("digest"), F.col(column).alias("text"))
-    listing = texts.mapInArrow(listed, "id long, digest long, keys array<long>, words array<int>")
+    listing = texts.mapInArrow(listed, "id long, digest long, keys array<long>, words array<int>").dropDuplicates(["id", "digest"])
     # The whole text counts as line -1, which leads to the first copy even if all its lines are from elsewhere.
     whole = F.array(F.struct(F.lit(-1).alias("line"), F.col("digest").alias("key"), F.lit(0).alias("words")))
     each = F.transform(F.arrays_zip("keys", "words"), lambda x, i: F.struct(i.alias("line"), x["keys"].alias("key"), x["words"].alias("words")))
@@ -88,19 +87,21 @@ def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text
     first = lines.groupBy("key").agg(F.min(F.struct("id", "digest")).alias("first"), F.count("*").alias("holders")).where("holders > 1")
     limit = texts.agg(F.greatest(F.lit(2), common * F.count("*")).alias("limit"))
     first = first.crossJoin(F.broadcast(limit)).select("key", "first", (F.col("holders") <= F.col("limit")).alias("telling"))
-    shared = lines.join(first, "key").where("id > first.id")
-    match = F.struct("line", "key", "telling", "words")
-    grouped = shared.groupBy("id", "digest", "n_lines").agg(F.collect_list(match).alias("matches"), F.collect_set("first").alias("others"))
-    pairs = grouped.select("id", "digest", "n_lines", "matches", F.explode("others").alias("other"))
-    # Joined by a column of its own, so that Spark can split the task of a document that many later ones share lines with.
-    earlier = listing.dropDuplicates(["id", "digest"]).select(F.struct("id", "digest").alias("other"), F.col("keys").alias("other_keys"))
+    shared = lines.join(first, "key")
+    pairs = shared.where("id > first.id").select("id", "digest", F.col("first").alias("other")).distinct()
+    # Every pair gets the lines of its earlier document, of which those stay that the later one has too. So the work
+    # follows the length of the earlier documents, however many a long document shares lines with.
+    held = shared.where("line >= 0")
+    earlier = held.select(F.struct("id", "digest").alias("other"), "key", F.col("line").alias("place"))
+    both = pairs.join(earlier, "other").join(held.select("id", "digest", "key", "n_lines", "line", "words", "telling"), ["id", "digest", "key"])
+    common = both.groupBy("id", "digest", "other", "n_lines").agg(F.collect_list(F.struct("line", "place", "words", "telling")).alias("common"))
 
     def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gone = [shared_lines(*x, least_words) for x in zip(*(batch.column(c).to_pylist() for c in ("matches", "other_keys", "n_lines")))]
+            gone = [shared_lines(*x, least_words) for x in zip(batch.column("common").to_pylist(), batch.column("n_lines").to_pylist())]
             yield pa.record_batch([batch.column("id"), batch.column("digest"), pa.array(gone, pa.list_(pa.int32()))], names=["id", "digest", "gone"])
 
-    found = pairs.join(earlier, "other").select("id", "digest", "n_lines", "matches", "other_keys").mapInArrow(decided, "id long, digest long, gone array<int>")
+    found = common.select("id", "digest", "n_lines", "common").mapInArrow(decided, "id long, digest long, gone array<int>")
     gone = found.where(F.size("gone") > 0).groupBy("id", "digest").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id).cast("long").alias("own"), own.alias("own_digest"))
     joined = rows.join(gone, (F.col("own") == F.col("id")) & (F.col("own_digest") == F.col("digest")), "left")
