@@ -17,7 +17,7 @@ from quayside.session import fresh_dir, table
 def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text looks like ordinary language."""
     rows = docs.select(F.struct("*").alias("row"))
-    judged = quality.judge(rows, column="row.text", keep="row").where("kept")
+    judged = quality.judge(rows, quality.references(docs), column="row.text", language="row.lang", keep="row").where("kept")
     return judged.select("row.*")
 
 

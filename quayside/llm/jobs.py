@@ -30,7 +30,8 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic counts of every document, and whether its characters and words look like ordinary language."""
-    return quality.judge(table(spark, tables_dir, "documents"))
+    docs = table(spark, tables_dir, "documents")
+    return quality.judge(docs, quality.references(docs))
 
 
 def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

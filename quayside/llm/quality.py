@@ -2,29 +2,80 @@
 
 A text's shares of character classes and of common words are compared with those of
 several languages by Jensen-Shannon distance (0: alike, 1: nothing in common); the closest
-language counts. Short texts vary too much for that and only have to pass the basic
-counts. Everything is a column expression: there is no shuffle and no Python on the way.
+language counts. ``references`` learns these shares from the corpus itself, for every language
+that it holds enough of. Common words are counted in bands by rank (the first, the next two,
+the next four, ...), so hundreds of words can be compared even in a text of fifty. Short texts
+vary too much and only have to pass the basic counts. Everything is a column expression:
+``judge`` needs no shuffle, and no Python runs on the way.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections import defaultdict
 from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Classes other than lower-case letters, spaces and the rest.
 CLASSES = {"upper": r"\p{Lu}+", "digit": r"\p{Nd}+", "mark": r"[.,;:!?'()\-]+", "symbol": r"[#*$%&|<>=_{}\[\]\\/^~@+]+"}
-#: Usual shares of those classes among the characters of running text, and of spaces and all others.
-CLASS_SHARES = {"upper": 0.025, "digit": 0.005, "mark": 0.025, "symbol": 0.001, "space": 0.155, "other": 0.789}
-#: Usual shares of the most common words among all words.
-WORD_SHARES = {
-    "en": {"the": 0.06, "of": 0.03, "and": 0.03, "to": 0.025, "in": 0.02, "a": 0.02, "is": 0.01, "that": 0.01, "for": 0.01, "it": 0.01},
-    "fr": {"de": 0.05, "la": 0.03, "le": 0.03, "et": 0.025, "les": 0.02, "des": 0.02, "en": 0.015, "un": 0.01, "du": 0.01, "une": 0.01},
-    "de": {"der": 0.035, "die": 0.035, "und": 0.03, "in": 0.02, "den": 0.015, "von": 0.01, "zu": 0.01, "das": 0.01, "mit": 0.01, "sich": 0.01},
-    "es": {"de": 0.06, "la": 0.04, "que": 0.03, "el": 0.03, "en": 0.025, "y": 0.025, "a": 0.02, "los": 0.015, "se": 0.01, "del": 0.01},
-}
+
+#: Maps that common words are spread over for looking them up.
+BUCKETS = 1024
+
+
+class Reference(NamedTuple):
+    """A language: shares of ``CLASSES``, spaces and all other characters, and its common words in bands with their shares."""
+
+    classes: list[float]
+    bands: list[list[str]]
+    shares: list[float]
+
+
+def in_class(value: Column, pattern: str) -> Column:
+    """How many characters of ``value`` belong to a class."""
+    return F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
+
+
+def band_finder(known: dict[str, Reference], buckets: int = BUCKETS) -> Column:
+    """A constant array of small maps from common words to the numbers of their bands, over all languages in a row.
+
+    A word is in the map that its CRC-32 leads to, so looking it up takes the same time however many words there are.
+    """
+    maps: list[dict[str, list[int]]] = [defaultdict(list) for _ in range(buckets)]
+    for number, band in enumerate(band for reference in known.values() for band in reference.bands):
+        for word in band:
+            maps[zlib.crc32(word.encode()) % buckets][word].append(number)
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,array<int>>>")
+
+
+def references(docs: DataFrame, language: str = "lang", column: str = "text", bands: int = 9, least_words: int = 10_000, least_share: float = 0.001) -> dict[str, Reference]:
+    """The references of every language with ``least_words`` words and ``least_share`` of all words of ``docs``.
+
+    All texts are counted. Only the 2 ** ``bands`` - 1 most common words of each language reach the
+    driver, and ``least_share`` bounds the number of languages. Rows without a text or language don't count.
+    """
+    words = F.explode(F.regexp_extract_all(F.col(column).cast("string"), F.lit(WORD), F.lit(0)))
+    counted = docs.where(F.col(language).isNotNull()).select(F.col(language).cast("string").alias("lang"), words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    chars = [F.sum(F.col("n") * in_class(F.col("word"), pattern)).alias(name) for name, pattern in CLASSES.items()]
+    totals = {r["lang"]: r for r in counted.groupBy("lang").agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.length("word")).alias("chars"), *chars).collect()}
+    least = max(least_words, least_share * sum(r["words"] for r in totals.values()))
+    kept = {lang: r for lang, r in totals.items() if r["words"] >= least}
+    ranked = counted.where(F.col("lang").isin(list(kept)) & F.col("word").rlike(r"\p{L}")).groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    common = ranked.withColumn("rank", rank).where(F.col("rank") < 2**bands).collect() if kept else []
+    found = {}
+    for lang, r in sorted(kept.items()):
+        own = [[w for w in common if w["lang"] == lang and w["rank"].bit_length() == band] for band in range(1, bands + 1)]
+        counts = [r[name] for name in CLASSES]
+        classes = [x / (r["chars"] + r["words"]) for x in (*counts, r["words"], r["chars"] - sum(counts))]  # one space for each word
+        found[lang] = Reference(classes, [[w["word"] for w in band] for band in own], [sum(w["n"] for w in band) / r["words"] for band in own])
+    return found
 
 
 def distance(counts: Column, total: Column, shares: list[float]) -> Column:
@@ -55,54 +106,63 @@ def with_repeats(docs: DataFrame, width: int = 5) -> DataFrame:
 
 def judge(
     docs: DataFrame,
+    known: dict[str, Reference],
     id: str = "doc_id",
     column: str = "text",
+    language: str | None = "lang",
     least_words: int = 10,
     most_repeated: int = 20,
     judged_words: int = 50,
-    class_distance: float = 0.19,
-    word_distance: float = 0.305,
+    class_distance: float = 0.28,
+    word_distance: float = 0.3,
     keep: str | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, basic counts, both distances, ``base_failed`` and ``kept``.
 
     A text fails the basic counts with fewer than ``least_words`` words or with more than
     ``most_repeated`` percent of them in repeated five-word windows. A text that passes is kept
-    unless it has at least ``judged_words`` words and one of its distances is above its limit.
-    NULL texts count as empty; distances are NULL for texts without words. Repeated rows are
-    judged alike; other columns are ignored, but for the one named ``keep``, which is passed on
-    in place of ``doc_id``.
+    unless it has at least ``judged_words`` words and one of its distances from the closest of
+    the ``known`` languages is above its limit. If the column ``language`` names a language that
+    isn't known, the text's words can't be judged and ``word_distance`` is NULL; without that column,
+    or where it is NULL, they are. Distances are also NULL for texts without words, and for all
+    texts if no language is known. NULL texts count as empty; very long ones are judged whole.
+    Repeated rows are judged alike; other columns are ignored, but for the one named ``keep``,
+    which is passed on in place of ``doc_id``.
     """
+    foreign = F.lit(False) if language is None else F.coalesce(~F.col(language).cast("string").isin(list(known)), F.lit(False))
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    docs = docs.select(F.col(keep).alias(keep) if keep else F.col(id).cast("long").alias("doc_id"), text.alias("text"))
+    docs = docs.select(F.col(keep).alias(keep) if keep else F.col(id).cast("long").alias("doc_id"), text.alias("text"), foreign.alias("foreign"))
     docs = docs.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     docs = docs.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)))
     docs = with_repeats(docs)
-    listed = sorted({w for shares in WORD_SHARES.values() for w in shares})
-    docs = docs.withColumn("common", F.filter(F.transform("words", F.lower), lambda w: w.isin(listed)))
+    finder = band_finder(known)
+    bands = F.transform(F.transform("words", F.lower), lambda w: F.get(finder, (F.crc32(w) % BUCKETS).cast("int"))[w])
+    docs = docs.withColumn("common", F.flatten(F.filter(bands, lambda b: b.isNotNull())))
+    firsts = [0, *accumulate(len(reference.bands) for reference in known.values())]
     docs = docs.select(
         keep or "doc_id",
+        "foreign",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.length("text").alias("chars"),
-        *((F.length("text") - F.length(F.regexp_replace("text", pattern, ""))).alias(name) for name, pattern in CLASSES.items()),
-        *(F.transform(F.lit(list(shares)), lambda w: F.size("common") - F.size(F.array_remove("common", w))).alias(f"common_{language}") for language, shares in WORD_SHARES.items()),
+        *(in_class(F.col("text"), pattern).alias(name) for name, pattern in CLASSES.items()),
+        *(F.transform(F.sequence(F.lit(a), F.lit(b - 1)), lambda band: F.size("common") - F.size(F.array_remove("common", band))).alias(f"common_{i}") for i, (a, b) in enumerate(zip(firsts, firsts[1:]))),
     )
     space = F.col("chars") - F.col("word_chars")
     other = F.col("word_chars") - reduce(Column.__add__, (F.col(name) for name in CLASSES))
-    classes = distance(F.array(*CLASSES, space, other), F.col("chars"), [CLASS_SHARES[k] for k in (*CLASSES, "space", "other")])
-    languages = []
-    for language, shares in WORD_SHARES.items():
-        counts = F.col(f"common_{language}")
+    classes, words = [F.lit(None).cast("double")], [F.lit(None).cast("double")]
+    for i, reference in enumerate(known.values()):
+        classes.append(distance(F.array(*CLASSES, space, other), F.col("chars"), reference.classes))
+        counts = F.col(f"common_{i}")
         rest = F.col("n_words") - F.aggregate(counts, F.lit(0), lambda a, b: a + b)
-        languages.append(distance(F.concat(counts, F.array(rest)), F.col("n_words"), [*shares.values(), 1 - sum(shares.values())]))
+        words.append(distance(F.concat(counts, F.array(rest)), F.col("n_words"), [*reference.shares, 1 - sum(reference.shares)]))
     some = F.col("n_words") > 0
-    docs = docs.withColumn("class_distance", F.when(some, classes)).withColumn("word_distance", F.when(some, F.least(*languages)))
+    docs = docs.withColumn("class_distance", F.when(some, F.array_min(F.array(*classes)))).withColumn("word_distance", F.when(some & ~F.col("foreign"), F.array_min(F.array(*words))))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    far = (F.col("n_words") >= judged_words) & ((F.col("class_distance") > class_distance) | (F.col("word_distance") > word_distance))
+    far = (F.col("n_words") >= judged_words) & (F.coalesce(F.col("class_distance") > class_distance, F.lit(False)) | F.coalesce(F.col("word_distance") > word_distance, F.lit(False)))
     docs = docs.withColumn("base_failed", failed).withColumn("kept", ~failed & ~far)
     columns = (keep or "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
     # As one generated row, so that a caller's filter isn't moved into the expressions above, where it would work them out again for every word.
