@@ -1,7 +1,8 @@
 """Find benchmark questions in documents even if their numbers, names or units were changed.
 
-Words that can be swapped without changing a question are slots: numbers, units, and
-capitalised words. One that opens a sentence may be a name or not, so windows with such a
+Words that can be swapped without changing a question are slots: numbers in digits or words,
+units, and capitalised words. A name or number of several words is one slot, and so is a number
+with its unit, written apart or together. One capitalised word that opens a sentence may be a name or not, so windows with such a
 word are hashed under both readings. Windows of words are hashed with a typed placeholder
 in each slot, so a question and its variants share them. A window only counts if each of
 its values was left as it is or replaced by the same value throughout, so one odd value
@@ -22,45 +23,87 @@ from pyspark.sql import functions as F
 from quayside.llm import exchange, text
 
 NUMBER = re.compile(rb"[+\-\xc2\xa3$]*\d[\d.,:/%]*")
-UNITS = frozenset(b"mm cm m km in ft yd mi inch inches feet miles meters metres kilometers kilometres g kg mg lb lbs oz grams kilograms pounds l ml liters litres s sec min h hr hrs seconds minutes hours days weeks months years dollars cents euros usd eur percent degrees mph kmh".split())
+NUMBER_WORDS = frozenset(b"zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen".split())
+UNITS = frozenset(b"mm cm km ft yd mi inch inches feet miles meters metres kilometers kilometres kg mg lb lbs oz grams kilograms pounds ml liters litres sec min hr hrs seconds minutes hours days weeks months years dollars cents euros usd eur percent degrees mph kmh".split())
+#: These are only units right after a number.
+SHORT_UNITS = frozenset(b"m g l s h".split())
+JOINED = re.compile(rb"(\W*[+\-\xc2\xa3$]*\d[\d.,:/]*)([A-Za-z]+)\W*")
 PLACEHOLDER = {"number": 11, "unit": 12, "name": 13}
 
 
+def kind_of(core: bytes) -> str | None:
+    """What a word without its punctuation is, apart from names."""
+    core = core.lower()
+    if NUMBER.fullmatch(core) or all(part in NUMBER_WORDS for part in core.split(b"-")):
+        return "number"
+    return "unit" if core in UNITS else None
+
+
+def split_units(data: np.ndarray, found: text.Words) -> text.Words:
+    """The words again, with units that are joined to their number as words of their own."""
+    digit = np.r_[0, np.cumsum((data >= 48) & (data <= 57))]
+    letter = np.r_[0, np.cumsum((data | 32 >= 97) & (data | 32 <= 122))]
+    mixed = np.flatnonzero((digit[found.ends] > digit[found.starts]) & (letter[found.ends] > letter[found.starts]))
+    cuts, after = [], []
+    for i in mixed.tolist():
+        match = JOINED.fullmatch(data[found.starts[i] : found.ends[i]].tobytes())
+        if match and match[2].lower() in UNITS | SHORT_UNITS:
+            cuts.append(found.starts[i] + match.end(1))
+            after.append(i + 1)
+    after = np.array(after, np.int64)
+    starts = np.insert(found.starts, after, cuts)
+    ends = np.insert(found.ends, after - 1, cuts)
+    return text.Words(starts, ends, found.offsets + np.searchsorted(after, found.offsets, side="right"))
+
+
 def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its hash with slots replaced, its own hash, whether it is a slot, whether it may be a name
-    that opens a sentence; and the documents' offsets."""
+    """Per fixed word or slot: its hash with slots replaced, the hash of its own words, whether it is a slot,
+    whether it may be a name that opens a sentence; and the documents' offsets."""
     data, offsets = text.flat(column)
-    found = text.words(data, offsets)
+    found = split_units(data, text.words(data, offsets))
     raw = text.word_hashes(data, found)
+    if not len(raw):
+        return raw, raw, np.zeros(0, bool), np.zeros(0, bool), found.offsets
     _, example, place = np.unique(raw, return_index=True, return_inverse=True)
-    codes, capital, ends = np.zeros(len(example), np.uint64), np.zeros(len(example), bool), np.zeros(len(example), bool)
-    slot = np.zeros(len(example), bool)
+    codes = np.zeros(len(example), np.uint64)
+    capital, ends, closed, short, spelled = np.zeros((5, len(example)), bool)
     bare = []
     for i, (a, b) in enumerate(zip(found.starts[example].tolist(), found.ends[example].tolist())):
         word = data[a:b].tobytes()
         core = word.strip(b".,;:!?\"'()[]")
-        ends[i] = word[-1:] in b".!?:"
+        ends[i], closed[i] = word[-1:] in b".!?:", word[-1:] in b".!?:,;)"
         capital[i] = core[:1].isupper() and core[1:].islower()
-        kind = "number" if NUMBER.fullmatch(core) else "unit" if core.lower() in UNITS and core.lower() not in (b"in", b"m", b"s", b"l", b"h", b"g") else None
-        slot[i] = kind is not None
+        kind = kind_of(core)
         codes[i] = PLACEHOLDER[kind] if kind else 0
+        short[i] = core.lower() in SHORT_UNITS
+        spelled[i] = kind == "number" and not NUMBER.fullmatch(core)
         bare.append(core.lower() or word)
     hashed = text.flat(pa.array(bare, pa.binary()))
-    plain = text.span_hashes(hashed[0], hashed[1][:-1], hashed[1][1:])
-    codes = np.where(slot, codes, plain)[place]
+    plain = text.span_hashes(hashed[0], hashed[1][:-1], hashed[1][1:])[place]
+    codes, capital, short, spelled = codes[place], capital[place], short[place], spelled[place]
     # A capitalised word is surely a name unless it opens a line, a text or a sentence.
-    opens = np.ones(len(place), bool)
-    opens[1:] = ends[place][:-1] | (data[found.starts[1:] - 1] == 10)
-    opens[found.offsets[:-1][found.offsets[:-1] < len(place)]] = True
-    names = capital[place] & ~opens
-    codes[names] = PLACEHOLDER["name"]
-    return codes, plain[place] if len(place) else raw, slot[place] | names, capital[place] & opens, found.offsets
+    first = np.zeros(len(place), bool)
+    first[found.offsets[:-1][found.offsets[:-1] < len(place)]] = True
+    opens = first | np.r_[True, ends[place][:-1] | (data[found.starts[1:] - 1] == 10)]
+    capital &= codes == 0
+    names, opening = capital & ~opens, capital & opens
+    # Words that go on with the slot before them: further names, number words, and units of numbers.
+    number = codes == PLACEHOLDER["number"]
+    before = lambda mask: np.r_[False, mask[:-1]]
+    more = (names & before(capital)) | (spelled & before(spelled)) | ((short | (codes == PLACEHOLDER["unit"])) & before(number))
+    more &= ~first & ~before(closed[place])
+    named = names | (opening & np.r_[(more & names)[1:], False])
+    codes = np.where(named, np.uint64(PLACEHOLDER["name"]), codes)
+    heads = np.flatnonzero(~more)
+    values = text.span_hashes(plain, heads, np.r_[heads[1:], len(place)])
+    slot = codes[heads] > 0
+    return np.where(slot, codes[heads], values), values, slot, (opening & ~named)[heads], np.searchsorted(heads, found.offsets)
 
 
 def windows(rows: DataFrame, width: int, short: list[int], whole: bool = False) -> DataFrame:
     """``key``, ``id``, ``at``, ``named`` and ``slots`` (hashes of the slots' values) of every window that is at least half fixed words.
 
-    Windows have ``width`` words or one of the ``short`` lengths; if ``whole``, short ones only stand for whole texts.
+    A slot counts as one word. Windows have ``width`` words or one of the ``short`` lengths; if ``whole``, short ones only stand for whole texts.
     ``named`` windows take capitalised words that open a sentence for names.
     """
 
@@ -111,12 +154,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", item:
     one's, stand in the document at the same distance from their places in the question and their slots
     are filled consistently; ``verbatim`` says that no value in these windows was changed. Case and punctuation around
     words don't matter. A question shorter than ``width`` words is one window. NULL texts and rows
-    without an id never match. Repeated rows count once.
+    without an id never match. Repeated rows count once. Very long texts are searched whole.
     """
     rows = lambda table, key: table.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(column).cast("string").alias("text"))
     questions = rows(benchmark, item)
-    n_words = F.size(F.array_remove(F.split("text", r"[ \t\n\x0B\f\r]+"), ""))
-    short = sorted(r["n"] for r in questions.select(n_words.alias("n")).where(F.col("n").between(1, width - 1)).distinct().collect())
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in exchange.parts(batches, "text"):
+            yield pa.record_batch([pa.array(np.diff(templates(batch.column("text"))[4]))], names=["n"])
+
+    short = sorted(r["n"] for r in questions.select("text").mapInArrow(lengths, "n long").where(F.col("n").between(1, width - 1)).distinct().collect())
     asked = windows(questions, width, short, whole=True).select("key", F.col("named").alias("asked_named"), F.col("id").alias("item_id"), F.col("at").alias("place"), F.col("slots").alias("values"))
     sizes = asked.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
     matches = windows(rows(docs, id), width, short).join(asked, "key").withColumn("named", F.col("named") | F.col("asked_named"))
