@@ -27,6 +27,8 @@ CLASSES = {"upper": r"\p{Lu}+", "digit": r"\p{Nd}+", "mark": r"[.,;:!?'()\-]+",
 
 #: Maps that common words are spread over for looking them up.
 BUCKETS = 1024
+#: The character that stands for the first band of the first language.
+FIRST_BAND = 33
 
 
 class Reference(NamedTuple):
@@ -43,15 +45,15 @@ def in_class(value: Column, pattern: str) -> Column:
 
 
 def band_finder(known: dict[str, Reference], buckets: int = BUCKETS) -> Column:
-    """A constant array of small maps from common words to the numbers of their bands, over all languages in a row.
+    """A constant array of small maps from common words to one character for each band, of any language, that holds them.
 
     A word is in the map that its CRC-32 leads to, so looking it up takes the same time however many words there are.
     """
-    maps: list[dict[str, list[int]]] = [defaultdict(list) for _ in range(buckets)]
+    maps: list[dict[str, str]] = [defaultdict(str) for _ in range(buckets)]
     for number, band in enumerate(band for reference in known.values() for band in reference.bands):
         for word in band:
-            maps[zlib.crc32(word.encode()) % buckets][word].append(number)
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,array<int>>>")
+            maps[zlib.crc32(word.encode()) % buckets][word] += chr(FIRST_BAND + number)
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
 
 
 def references(docs: DataFrame, language: str = "lang", column: str = "text", bands: int = 9, least_words: int = 10_000, least_share: float = 0.001) -> dict[str, Reference]:
@@ -63,12 +65,15 @@ def references(docs: DataFrame, language: str = "lang", column: str = "text", ba
     words = F.explode(F.regexp_extract_all(F.col(column).cast("string"), F.lit(WORD), F.lit(0)))
     counted = docs.where(F.col(language).isNotNull()).select(F.col(language).cast("string").alias("lang"), words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     chars = [F.sum(F.col("n") * in_class(F.col("word"), pattern)).alias(name) for name, pattern in CLASSES.items()]
-    totals = {r["lang"]: r for r in counted.groupBy("lang").agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.length("word")).alias("chars"), *chars).collect()}
-    least = max(least_words, least_share * sum(r["words"] for r in totals.values()))
-    kept = {lang: r for lang, r in totals.items() if r["words"] >= least}
-    ranked = counted.where(F.col("lang").isin(list(kept)) & F.col("word").rlike(r"\p{L}")).groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    totals = counted.groupBy("lang").agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.length("word")).alias("chars"), *chars)
+    least = totals.agg((least_share * F.sum("words")).alias("least"))
+    totals = totals.crossJoin(F.broadcast(least)).where((F.col("words") >= F.col("least")) & (F.col("words") >= least_words))
+    ranked = counted.where(F.col("word").rlike(r"\p{L}")).groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = ranked.withColumn("rank", rank).where(F.col("rank") < 2**bands).collect() if kept else []
+    # In one query, so that the words are counted once for both.
+    common = totals.join(ranked.withColumn("rank", rank).where(F.col("rank") < 2**bands), "lang").collect()
+    common.sort(key=lambda r: r["rank"])
+    kept = {r["lang"]: r for r in common}
     found = {}
     for lang, r in sorted(kept.items()):
         own = [[w for w in common if w["lang"] == lang and w["rank"].bit_length() == band] for band in range(1, bands + 1)]
@@ -137,8 +142,9 @@ def judge(
     docs = with_repeats(docs)
     finder = band_finder(known)
     bands = F.transform(F.transform("words", F.lower), lambda w: F.get(finder, (F.crc32(w) % BUCKETS).cast("int"))[w])
-    docs = docs.withColumn("common", F.flatten(F.filter(bands, lambda b: b.isNotNull())))
-    firsts = [0, *accumulate(len(reference.bands) for reference in known.values())]
+    docs = docs.withColumn("common", F.array_join(bands, ""))
+    firsts = list(accumulate((len(reference.bands) for reference in known.values()), initial=FIRST_BAND))
+    held = lambda band: F.length("common") - F.length(F.replace("common", F.lit(chr(band)), F.lit("")))
     docs = docs.select(
         keep or "doc_id",
         "foreign",
@@ -149,7 +155,7 @@ def judge(
         "n_repeat_words",
         F.length("text").alias("chars"),
         *(in_class(F.col("text"), pattern).alias(name) for name, pattern in CLASSES.items()),
-        *(F.transform(F.sequence(F.lit(a), F.lit(b - 1)), lambda band: F.size("common") - F.size(F.array_remove("common", band))).alias(f"common_{i}") for i, (a, b) in enumerate(zip(firsts, firsts[1:]))),
+        *(F.array(*(held(band) for band in range(a, b))).alias(f"common_{i}") for i, (a, b) in enumerate(zip(firsts, firsts[1:]))),
     )
     space = F.col("chars") - F.col("word_chars")
     other = F.col("word_chars") - reduce(Column.__add__, (F.col(name) for name in CLASSES))
