@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import stored
+
 
 def aligned(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of (own place, other place) that rises in both; ``places`` rise in the first."""
@@ -87,7 +89,7 @@ def remove_shared_lines(docs: DataFrame, id: str = "doc_id", column: str = "text
     first = lines.groupBy("key").agg(F.min(F.struct("id", "digest")).alias("first"), F.count("*").alias("holders")).where("holders > 1")
     limit = texts.agg(F.greatest(F.lit(2), common * F.count("*")).alias("limit"))
     first = first.crossJoin(F.broadcast(limit)).select("key", "first", (F.col("holders") <= F.col("limit")).alias("telling"))
-    shared = lines.join(first, "key")
+    shared = stored(lines.join(first, "key"), "shared-lines")
     pairs = shared.where("id > first.id").select("id", "digest", F.col("first").alias("other")).distinct()
     # Every pair gets the lines of its earlier document, of which those stay that the later one has too. So the work
     # follows the length of the earlier documents, however many a long document shares lines with.
