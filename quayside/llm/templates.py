@@ -31,19 +31,20 @@ JOINED = re.compile(rb"(\W*[+\-\xc2\xa3$]*\d[\d.,:/]*)([A-Za-z]+)\W*")
 PLACEHOLDER = {"number": 11, "unit": 12, "name": 13}
 
 
+KINDS = dict.fromkeys(UNITS, "unit") | dict.fromkeys(NUMBER_WORDS, "number")
+
+
 def kind_of(core: bytes) -> str | None:
-    """What a word without its punctuation is, apart from names."""
-    core = core.lower()
-    if NUMBER.fullmatch(core) or all(part in NUMBER_WORDS for part in core.split(b"-")):
-        return "number"
-    return "unit" if core in UNITS else None
+    """What a lower-case word without its punctuation is, apart from names."""
+    if core.isalpha():
+        return KINDS.get(core)
+    return "number" if NUMBER.fullmatch(core) or (b"-" in core and all(part in NUMBER_WORDS for part in core.split(b"-"))) else None
 
 
 def split_units(data: np.ndarray, found: text.Words) -> text.Words:
     """The words again, with units that are joined to their number as words of their own."""
-    digit = np.r_[0, np.cumsum((data >= 48) & (data <= 57))]
-    letter = np.r_[0, np.cumsum((data | 32 >= 97) & (data | 32 <= 122))]
-    mixed = np.flatnonzero((digit[found.ends] > digit[found.starts]) & (letter[found.ends] > letter[found.starts]))
+    joints = np.flatnonzero((data[:-1] - np.uint8(48) < 10) & ((data[1:] | 32) - np.uint8(97) < 26))
+    mixed = np.unique(np.searchsorted(found.starts, joints, side="right") - 1)
     cuts, after = [], []
     for i in mixed.tolist():
         match = JOINED.fullmatch(data[found.starts[i] : found.ends[i]].tobytes())
@@ -70,14 +71,20 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     bare = []
     for i, (a, b) in enumerate(zip(found.starts[example].tolist(), found.ends[example].tolist())):
         word = data[a:b].tobytes()
-        core = word.strip(b".,;:!?\"'()[]")
-        ends[i], closed[i] = word[-1:] in b".!?:", word[-1:] in b".!?:,;)"
-        capital[i] = core[:1].isupper() and core[1:].islower()
-        kind = kind_of(core)
-        codes[i] = PLACEHOLDER[kind] if kind else 0
-        short[i] = core.lower() in SHORT_UNITS
-        spelled[i] = kind == "number" and not NUMBER.fullmatch(core)
-        bare.append(core.lower() or word)
+        core = word
+        if not word.isalpha():
+            core = word.strip(b".,;:!?\"'()[]")
+            ends[i], closed[i] = word[-1:] in b".!?:", word[-1:] in b".!?:,;)"
+        lower = core.lower()
+        if lower != core and core[:1].isupper() and core[1:].islower():
+            capital[i] = True
+        kind = kind_of(lower)
+        if kind:
+            codes[i] = PLACEHOLDER[kind]
+            spelled[i] = kind == "number" and not NUMBER.fullmatch(lower)
+        elif lower in SHORT_UNITS:
+            short[i] = True
+        bare.append(lower or word)
     hashed = text.flat(pa.array(bare, pa.binary()))
     plain = text.span_hashes(hashed[0], hashed[1][:-1], hashed[1][1:])[place]
     codes, capital, short, spelled = codes[place], capital[place], short[place], spelled[place]
