@@ -68,7 +68,9 @@ def references(docs: DataFrame, language: str = "lang", column: str = "text", ba
     totals = counted.groupBy("lang").agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.length("word")).alias("chars"), *chars)
     least = totals.agg((least_share * F.sum("words")).alias("least"))
     totals = totals.crossJoin(F.broadcast(least)).where((F.col("words") >= F.col("least")) & (F.col("words") >= least_words))
-    ranked = counted.where(F.col("word").rlike(r"\p{L}")).groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    # Words without a letter get no number instead of a filter, which Spark would move below the counts and so count twice.
+    lettered = F.sum(F.when(F.col("word").rlike(r"\p{L}"), F.col("n"))).alias("n")
+    ranked = counted.groupBy("lang", F.lower("word").alias("word")).agg(lettered).where("n IS NOT NULL")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     # In one query, so that the words are counted once for both.
     common = totals.join(ranked.withColumn("rank", rank).where(F.col("rank") < 2**bands), "lang").collect()
