@@ -11,6 +11,7 @@ are the same run, and its first owner is known exactly.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,12 @@ from quayside.llm import exchange, text
 from quayside.llm.suffix_array import suffix_array
 
 ANCHOR = 20
-#: Shards for each block of documents; a suffix array needs some hundred times the bytes of its text.
-SHARDS = 8
+#: Blocks of documents for each range of anchors. A block sends a row to each range, so ranges are kept few.
+BLOCKS_A_RANGE = 4
+#: Ranges for small corpora, so that all cores have work.
+RANGES = 64
+#: Text bytes in a suffix array, which needs some hundred times as much; more only if one anchor has more.
+SHARD = 1 << 20
 #: Anchors whose runs are looked at together.
 PIECE = 1 << 14
 NO_ID = exchange.NO_ID
@@ -55,7 +60,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, piece: int = 1 <
             before = sliding(runs[::-1], width, np.maximum)[::-1]
             chosen = np.flatnonzero((before == hashes) & (before > 0))
             places.append(chosen + offsets[at])
-            keys.append(hashes[chosen])
+            keys.append(text.mixed(hashes[chosen]))  # smallest hashes are small ones; mixed they fill all ranges alike
         at = end
     return np.concatenate(places), np.concatenate(keys)
 
@@ -83,10 +88,10 @@ def first_owners(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length
     padded = np.zeros(len(symbols) + 8, np.uint8)
     padded[places] = data
     eight = np.ndarray(len(symbols), np.uint64, padded, strides=(1,)).copy()
-    same = np.ones(max(len(order) - 1, 0), bool)
+    same = np.arange(1, len(order))
     for at in [*range(0, length - 7, 8), length - 8]:
-        same &= eight[order[1:] + at] == eight[order[:-1] + at]
-    groups = np.flatnonzero(np.append(True, ~same)[: len(order)])
+        same = same[eight[order[same] + at] == eight[order[same - 1] + at]]
+    groups = np.delete(np.arange(len(order)), same)
     owner = np.repeat(owners, np.maximum(sizes - length + 1, 0))
     result = np.empty(len(runs), np.int64)
     if len(order):
@@ -95,6 +100,25 @@ def first_owners(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length
     return result
 
 
+def owners_of_runs(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """``first_owners``, with equal texts sorted once, for their smallest owner."""
+    starts = np.cumsum(sizes) - sizes
+    _, example, kind = np.unique(text.local_hashes(data, starts, starts + sizes), return_index=True, return_inverse=True)
+    least = np.full(len(example), NO_ID)
+    np.minimum.at(least, kind, owners)
+    own = first_owners(data[ranges(starts[example], sizes[example])], sizes[example], least, length)
+    runs = np.maximum(sizes[example] - length + 1, 0)
+    return own[ranges((np.cumsum(runs) - runs)[kind], runs[kind])]
+
+
+def shards(keys: np.ndarray, sizes: np.ndarray, limit: int = SHARD) -> list[np.ndarray]:
+    """Positions of texts in shards of about ``limit`` bytes; texts with the same key stay together."""
+    order = np.argsort(keys, kind="stable")
+    keys, ends = keys[order], np.cumsum(sizes[order])
+    full = np.searchsorted(ends, np.arange(limit, ends[-1] if len(ends) else 0, limit))
+    return np.split(order, np.unique(np.searchsorted(keys, keys[full])))
+
+
 def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "text", length: int = 50, block_bytes: int = exchange.BLOCK_BYTES // 4) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (the bytes left).
 
@@ -106,6 +130,7 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "te
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR} bytes")
     blocks, count = exchange.in_blocks(docs, id, column, block_bytes)
+    buckets = max(math.ceil(count / BLOCKS_A_RANGE), min(count, RANGES))
 
     def read(table: pa.Table) -> tuple[np.ndarray, ...]:
         data, offsets = text.flat(table["text"])
@@ -131,12 +156,12 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "te
 
     def ask_anchors(block: int, table: pa.Table, got: None) -> pa.Table:
         _, _, ids, _, keys, doc = read(table)
-        return exchange.questions(0, block, count, *exchange.first_holders(keys, ids[doc]))
+        return exchange.questions(0, block, buckets, *exchange.first_holders(keys, ids[doc]))
 
     def ask_runs(block: int, table: pa.Table, got: pa.Table) -> pa.Table:
         data, _, _, _, keys, starts, ends, _, example, least = surroundings(table, got)
         sizes = (ends - starts)[example]
-        asked = exchange.questions(1, block, SHARDS * count, keys, sizes.astype(np.int32), least)
+        asked = exchange.questions(1, block, buckets, keys, sizes.astype(np.int32), least)
         rows = np.cumsum([0, *asked["size"].to_pylist()])
         sent = [exchange.packed(data[ranges(starts[example[a:b]], sizes[a:b])]) for a, b in zip(rows, rows[1:])]
         return asked.set_column(asked.column_names.index("e"), "e", pa.array(sent, pa.binary()))
@@ -147,15 +172,12 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", column: str = "te
         rows = np.cumsum([0, *asked["size"].to_pylist()])
         lengths = np.diff(np.cumsum(np.append(0, sizes))[rows])
         data = np.concatenate([exchange.unpacked(x, n, np.uint8) for x, n in zip(asked["e"].to_pylist(), lengths.tolist())])
-        starts = np.cumsum(sizes) - sizes
-        # Equal texts are sorted once, for their smallest owner.
-        _, example, kind = np.unique(text.local_hashes(data, starts, starts + sizes), return_index=True, return_inverse=True)
-        least = np.full(len(example), NO_ID)
-        np.minimum.at(least, kind, owners)
-        own = first_owners(data[ranges(starts[example], sizes[example])], sizes[example], least, length)
-        runs = np.maximum(sizes[example] - length + 1, 0)
-        said = own[ranges((np.cumsum(runs) - runs)[kind], runs[kind])]
-        cuts = np.cumsum(np.append(0, runs[kind]))[rows]
+        starts, runs = np.cumsum(sizes) - sizes, np.maximum(sizes - length + 1, 0)
+        before, said = np.cumsum(runs) - runs, np.empty(runs.sum(), np.int64)
+        for some in shards(keys, sizes):
+            own, of = data[ranges(starts[some], sizes[some])], sizes[some]
+            said[ranges(before[some], runs[some])] = owners_of_runs(own, of, owners[some], length)
+        cuts = np.append(0, np.cumsum(runs))[rows]
         return exchange.answers(asked.set_column(asked.column_names.index("size"), "size", pa.array(np.diff(cuts))), said, steady="a")
 
     def cut(block: int, table: pa.Table, got: pa.Table) -> pa.Table:

@@ -1,97 +1,49 @@
-"""Suffix arrays by induced sorting, with whole symbols at a time instead of single suffixes.
+"""Suffix arrays by doubling: suffixes sorted by their first symbols are sorted by twice as many next.
 
-A suffix is smaller (S) or larger (L) than the one after it. The leftmost S suffixes of
-each run are sorted first, as a shorter text of their own; then one pass upwards over the
-symbols places all L suffixes and one pass downwards all S suffixes.
+What follows a suffix's first symbols is a suffix too, whose place by as many symbols is
+already known. Suffixes that have found their place are left alone, so later rounds only
+look at long repeats. Sorting plain numbers is many times faster than sorting positions by
+them, so a suffix's position is kept in the low bits of its number while both fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 
-from quayside.llm.text import span_hashes
-
-
-def rising(symbols: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next one; the last counts as such."""
-    step = np.sign(np.diff(symbols.astype(np.int16)))
-    where = np.where(step != 0, np.arange(len(step)), len(step))
-    following = np.minimum.accumulate(where[::-1])[::-1]
-    return np.append(np.append(step, 1)[following] > 0, True)
-
-
-def spread(symbols: np.ndarray, suffixes: np.ndarray, arrived: list[list[np.ndarray]]) -> None:
-    """Hand suffixes on to the lists of their first symbols, in order."""
-    first = symbols[suffixes]
-    order = np.argsort(first, kind="stable")
-    cuts = np.flatnonzero(np.diff(first[order])) + 1
-    for part in np.split(suffixes[order], cuts) if len(order) else []:
-        arrived[symbols[part[0]]].append(part)
-
 
-def placed(symbols: np.ndarray, wanted: np.ndarray, seeds: list[np.ndarray], order: Iterable[int]) -> list[np.ndarray]:
-    """Suffixes of the wanted type by first symbol, induced from ``seeds`` (the other type) in scanning order.
-
-    The suffix before one that has just been placed is next in its own symbol's list.
-    """
-    arrived: list[list[np.ndarray]] = [[] for _ in seeds]
-    result = list(seeds)
-    before = lambda x: x[(x > 0) & wanted[x - 1]] - 1
-    for symbol in order:
-        rounds, latest = [], np.concatenate([np.zeros(0, np.int64), *arrived[symbol]])
-        while len(latest):
-            rounds.append(latest)
-            latest = before(latest)
-            latest = latest[symbols[latest] == symbol]
-        result[symbol] = np.concatenate([np.zeros(0, np.int64), *rounds])
-        found = before(np.concatenate([result[symbol], seeds[symbol]]))
-        spread(symbols, found[symbols[found] != symbol], arrived)
-    return result
-
-
-def induced(symbols: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """All suffixes in order, given the leftmost S suffixes in order."""
-    count = int(symbols.max()) + 1
-    cuts = np.searchsorted(symbols[leftmost], np.arange(1, count))
-    larger = placed(symbols, ~smaller, np.split(leftmost, cuts), range(count))
-    falling = [x[::-1] for x in larger]
-    falling[0] = np.array([len(symbols) - 1])  # the end mark, which nothing induces
-    rest = placed(symbols, smaller, falling, range(count - 1, 0, -1))
-    return np.concatenate([falling[0], *(np.concatenate([a, b[::-1]]) for a, b in zip(larger[1:], rest[1:]))])
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions that sort ``keys``, which are not negative, and the sorted keys."""
+    bits = max(len(keys) - 1, 1).bit_length()
+    if int(keys.max()) >> (63 - bits):
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    both = np.sort((keys << bits) | np.arange(len(keys)))
+    return both & ((1 << bits) - 1), both >> bits
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in order. ``symbols`` are below 32,768 and end with the only 0."""
-    if len(symbols) < 2:
-        return np.arange(len(symbols))
-    smaller = rising(symbols)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    by_symbol = leftmost[np.argsort(symbols[leftmost], kind="stable")]
-    # Induced from any order, leftmost suffixes end up sorted by the text up to the next one.
-    first = induced(symbols, smaller, by_symbol)
-    is_leftmost = np.zeros(len(symbols), bool)
-    is_leftmost[leftmost] = True
-    first = first[is_leftmost[first]]
-    number = np.empty(len(symbols), np.int64)
-    number[leftmost] = np.arange(len(leftmost))
-    ends = np.minimum(np.append(leftmost[1:], len(symbols) - 1) + 1, len(symbols))
-    pieces = span_hashes(symbols.astype(np.uint64) + np.uint64(1), leftmost, ends)[number[first]]
-    names = np.empty(len(leftmost), np.int64)
-    names[number[first]] = np.cumsum(np.append(False, pieces[1:] != pieces[:-1]))
-    return induced(symbols, smaller, leftmost[sorted_by_names(names)])
-
-
-def sorted_by_names(names: np.ndarray) -> np.ndarray:
-    """Suffixes of the shorter text in order: each round sorts by twice as many names."""
-    length, order = 1, np.argsort(names, kind="stable")
-    while names.max() + 1 < len(names):
-        following = np.zeros(len(names), np.int64)
-        following[:-length] = names[length:] + 1
-        keys = names * (len(names) + 1) + following
-        order = np.argsort(keys)
-        names = np.empty(len(names), np.int64)
-        names[order] = np.cumsum(np.append(False, np.diff(keys[order]) != 0))
-        length *= 2
-    return order
+    size = len(symbols)
+    if size < 2:
+        return np.arange(size)
+    bits, reach, keys = (size - 1).bit_length(), 1, symbols.astype(np.int64)
+    width = int(keys.max()).bit_length()
+    while 2 * width <= 63 - bits and reach < size:  # several symbols in one number
+        following = np.append(keys[reach:], np.zeros(reach, np.int64))
+        keys, width, reach = (keys << width) | following, 2 * width, 2 * reach
+    order, keys = in_order(keys)
+    first = np.append(True, keys[1:] != keys[:-1])  # whether a suffix differs from the one before it
+    slots, place = np.arange(size), np.empty(size, np.int64)
+    place[order] = np.maximum.accumulate(np.where(first, slots, 0))
+    while True:
+        open = ~(first & np.append(first[1:], True))
+        slots, first = slots[open], first[open]
+        if not len(slots):
+            return order
+        # Equal suffixes don't reach the end, whose symbol is the only 0, so something follows each.
+        some = order[slots]
+        by, keys = in_order(((np.cumsum(first) - 1) << bits) | place[some + reach])
+        order[slots] = some = some[by]
+        first = np.append(True, keys[1:] != keys[:-1])
+        place[some] = np.maximum.accumulate(np.where(first, slots, 0))
+        reach *= 2

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from quayside.llm.byte_runs import remove_repeated_bytes
+from quayside.llm.byte_runs import anchors, remove_repeated_bytes, shards
 from quayside.llm.suffix_array import suffix_array
 
 
@@ -49,3 +49,18 @@ def test_matches_a_search_over_all_strings(spark):
     key = lambda r: tuple((x is None, x) for x in r)
     assert sorted(got, key=key) == sorted(plain(rows, 50), key=key)
     assert remove_repeated_bytes(docs.limit(0)).collect() == []
+
+
+def test_anchors_fill_all_ranges_alike():
+    data = np.random.Generator(np.random.PCG64(3)).integers(0, 256, 200_000).astype(np.uint8)
+    _, keys = anchors(data, np.array([0, len(data)]), 50)
+    counts = np.bincount((keys >> np.uint64(60)).astype(int), minlength=16)
+    assert counts.min() > 0.8 * counts.mean() and counts.max() < 1.2 * counts.mean()
+
+
+def test_shards_are_small_and_keep_keys_together():
+    keys, sizes = np.arange(1000, dtype=np.uint64) % 100, np.full(1000, 70)
+    got = shards(keys, sizes, limit=5_000)
+    assert sorted(np.concatenate(got)) == list(range(1000))
+    assert max(sizes[x].sum() for x in got) <= 5_000 + 700
+    assert sum(len(set(keys[x])) for x in got) == 100
