@@ -4,7 +4,8 @@ A source is ``{name, path, format}`` with format ``json`` or ``csv`` in any case
 optionally ``schema`` (column names and types, as in SQL); a
 sink is ``{name, input, paths, format, saveMode}`` with save mode ``overwrite`` or
 ``append`` in any case, and optionally ``options`` of Spark's writer, for example
-``EXACT_TIMES``. Every sink is checked before anything is written.
+``EXACT_TIMES``. Sinks write gzip files, which Spark reads like plain ones; the option
+``compression`` chooses otherwise. Every sink is checked before anything is written.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ FORMATS = ("json", "csv")
 SAVE_MODES = ("overwrite", "append")
 #: Writer options that keep microseconds; without them JSON and CSV files hold milliseconds.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+#: JSON and CSV repeat names and messages in every row, so plain files are several times as large.
+#: A gzip file is read by one task, so rows are spread over files that tasks can share.
+COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": "50000"}
 
 
 def read_source(spark: SparkSession, source: Mapping, root: str | None = None, fields: Iterable[str] = ()) -> DataFrame:
@@ -82,7 +86,7 @@ def write_frame(df: DataFrame, path: str, fmt: str, mode: str, options: Mapping[
     fmt, mode = fmt.lower(), mode.lower()
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode).options(**(options or {}))
+    writer = observed.write.mode(mode).options(**COMPRESSED | dict(options or {}))
     if fmt == "json":
         writer.json(path)
     elif fmt == "csv":

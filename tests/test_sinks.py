@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from quayside.sources.files import write_frame, write_sink
@@ -54,3 +55,14 @@ def test_several_paths_each_get_everything_and_no_paths_write_nothing(spark):
     written = write_sink(df, {"name": "s", "paths": paths, "format": "json", "saveMode": "overwrite"})
     assert written == {paths[0]: 3, paths[1]: 3}
     assert write_sink(df, {"name": "s", "paths": [], "format": "json", "saveMode": "overwrite"}) == {}
+
+
+def test_sinks_are_small_on_disk_unless_told_otherwise(spark):
+    df = spark.range(20_000).selectExpr("id", "map('plate_number__notEmpty', 'Field failed') AS validation_errors").coalesce(1)
+    base = tempfile.mkdtemp(prefix="size-")
+    sizes = {}
+    for kind, options in (("usual", {}), ("plain", {"compression": "none"})):
+        write_sink(df, {"name": "s", "paths": [f"{base}/{kind}"], "format": "json", "saveMode": "overwrite", "options": options})
+        assert spark.read.json(f"{base}/{kind}").count() == 20_000
+        sizes[kind] = sum(file.stat().st_size for file in os.scandir(f"{base}/{kind}"))
+    assert sizes["usual"] * 5 < sizes["plain"]
