@@ -66,3 +66,10 @@ def test_sinks_are_small_on_disk_unless_told_otherwise(spark):
         assert spark.read.json(f"{base}/{kind}").count() == 20_000
         sizes[kind] = sum(file.stat().st_size for file in os.scandir(f"{base}/{kind}"))
     assert sizes["usual"] * 5 < sizes["plain"]
+
+
+def test_appended_files_lie_beside_plain_ones(spark):
+    out = tempfile.mkdtemp(prefix="beside-")
+    write_frame(spark.range(3), out, "json", "append", {"compression": "none"})
+    write_frame(spark.range(3, 5), out, "json", "append")
+    assert sorted(r.id for r in spark.read.json(out).collect()) == [0, 1, 2, 3, 4]
