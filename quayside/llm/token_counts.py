@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quayside.llm.exchange import parts
+
 #: White space as the tokenizer's pattern sees it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How byte-level vocabularies without options of their own cut texts into pieces.
@@ -59,7 +61,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id: str = "doc_id", column: s
         tokenizer.no_padding()
         alone, pieces, known = whole_tokens(tokenizer), regex.compile(PIECES).findall, regex.compile(KNOWN).fullmatch
         size = lambda texts: [len(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        for batch in batches:
+        for batch in parts(batches, "text"):
             counts, merges = [], Counter()
             rest = []
             for text in batch.column("text"):
