@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import posixpath
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from quayside.session import fresh_dir, ship_code, table
 log = logging.getLogger(__name__)
 
 PROBLEM_SCHEMA = "spec_id bigint, dataflow string, problem string"
+DOCUMENTS_AT_ONCE = 4
 RUN_SCHEMA = "spec_id bigint, dataflow string, sink string, path string, rows_written bigint"
 
 
@@ -74,6 +77,17 @@ def rule_change_replay(spark: SparkSession, tables_dir: str, out_dir: str | None
     return changes
 
 
+def stay_apart(roots: Mapping[int, str], documents: Mapping[int, list[tuple[str, Mapping]]]) -> bool:
+    """Whether no document can write what another one reads or writes: each has a root beside the
+    others' and only paths below it."""
+    ordered = sorted(posixpath.normpath(root) + "/" for root in roots.values())
+    if any(b.startswith(a) for i, a in enumerate(ordered) for b in ordered[i + 1 :]):
+        return False
+    flows = [flow for own in documents.values() for _, flow in own]
+    paths = [str(x["path"]) for flow in flows for x in flow["sources"]] + [str(p) for flow in flows for x in flow["sinks"] for p in x["paths"]]
+    return not any(path.startswith("/") or "://" in path or ".." in path.split("/") for path in paths)
+
+
 def run_documents(spark: SparkSession, specs: DataFrame, root_of: Callable[[int], str],
                   now: _dt.datetime | None = None) -> DataFrame:
     """Run every runnable dataflow of every document, with paths below ``root_of(spec_id)``.
@@ -81,12 +95,24 @@ def run_documents(spark: SparkSession, specs: DataFrame, root_of: Callable[[int]
     For each document that parses, the first dataflow of each name runs unless the
     check finds a problem in it; such a dataflow writes nothing. Documents are
     control metadata, read once on the driver; each dataflow's reading, validation
-    and writing runs as Spark jobs. Returns one row per sink path written.
+    and writing runs as Spark jobs. Documents that can't touch each other's folders run
+    side by side, so that small jobs and planning don't leave executors idle; others run in
+    the order of their ids. Returns one row per sink path written.
     """
-    report: list[tuple] = []
+    documents: dict[int, list[tuple[str, Mapping]]] = {}
     for spec_id, name, flow in runnable_dataflows(specs):
-        run = run_dataflow(spark, {"dataflows": [flow]}, name, root=root_of(spec_id), now=now)
-        for sink, path, rows in run.written:
-            report.append((spec_id, name, sink, path, rows))
-        log.info("spec %s dataflow %s wrote %d paths", spec_id, name, len(run.written))
+        documents.setdefault(spec_id, []).append((name, flow))
+    roots = {spec_id: root_of(spec_id) for spec_id in documents}
+
+    def run_one(spec_id: int) -> list[tuple]:
+        report = []
+        for name, flow in documents[spec_id]:
+            run = run_dataflow(spark, {"dataflows": [flow]}, name, root=roots[spec_id], now=now)
+            report += [(spec_id, name, sink, path, rows) for sink, path, rows in run.written]
+            log.info("spec %s dataflow %s wrote %d paths", spec_id, name, len(run.written))
+        return report
+
+    at_once = DOCUMENTS_AT_ONCE if stay_apart(roots, documents) else 1
+    with ThreadPoolExecutor(at_once) as pool:
+        report = [row for rows in pool.map(run_one, documents) for row in rows]
     return spark.createDataFrame(report, RUN_SCHEMA)

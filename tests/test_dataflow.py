@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from quayside.jobs.dataflows import stay_apart
 from quayside.plans.dataflow import check_document, run_dataflow
 from quayside.plans.motor import motor_ingestion_document
 from quayside.sources import files
@@ -176,3 +177,13 @@ def test_sources_and_sinks_without_use(spark):
 def test_names_that_are_not_text_are_problems():
     doc = _doc(**{"sources.0.name": ["a"], "transformations.0.params.validations": [{"field": ["x"], "validations": [{}]}]})
     assert {problem for _, problem in check_document(doc)} == {"unknown_input", "unknown_rule"}
+
+
+def test_documents_run_side_by_side_only_in_folders_of_their_own():
+    own = {1: [("motor-ingestion", _doc()["dataflows"][0])], 2: [("motor-ingestion", _doc()["dataflows"][0])]}
+    assert stay_apart({1: "/runs/1", 2: "/runs/2"}, own)
+    assert not stay_apart({1: "/runs", 2: "/runs/"}, own)
+    assert not stay_apart({1: "/runs", 2: "/runs/2"}, own)
+    for path in ("/shared/accepted", "file:///shared", "../2/accepted"):
+        own[2] = [("motor-ingestion", _doc(**{"sinks.0.paths": [path]})["dataflows"][0])]
+        assert not stay_apart({1: "/runs/1", 2: "/runs/2"}, own)
