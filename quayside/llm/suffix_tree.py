@@ -59,43 +59,57 @@ def score_texts(
 
     def contexts(codes: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pairs of a context and its next word, sorted by context, and the pair of each position."""
-        before, following = text.span_hashes(codes, at - length, at) & CONTEXT, codes[at].astype(np.uint32)
-        order = np.lexsort((following, before))
+        before, following = text.local_hashes(codes, at - length, at), codes[at].astype(np.uint32)
+        before &= CONTEXT
+        order = np.lexsort((following, before)).astype(np.int32)
         before, following = before[order], following[order]
         new = np.ones(len(at), bool)
         new[1:] = (before[1:] != before[:-1]) | (following[1:] != following[:-1])
-        place = np.empty(len(at), np.int64)
-        place[order] = np.cumsum(new) - 1
+        place = np.empty(len(at), np.int32)
+        place[order] = np.cumsum(new, dtype=np.int32) - 1
         return before[new], following[new], place, order[new]
 
+    def numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct codes in order, and the place of each code among them."""
+        order = np.argsort(codes).astype(np.int32)
+        ordered = codes[order]
+        new = np.ones(len(codes), bool)
+        new[1:] = ordered[1:] != ordered[:-1]
+        place = np.empty(len(codes), np.int32)
+        place[order] = np.cumsum(new, dtype=np.int32) - 1
+        return ordered[new], place
+
     def predicted(codes: np.ndarray, cuts: np.ndarray, got: pa.Table, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple]:
         """Per token: its log10 probability with contexts shorter than ``levels``, how often the last of these
         was followed by it in training, whether its state only knows one next word, and its own count; then
         the totals of tokens and distinct words."""
-        _, place = np.unique(codes, return_inverse=True)
-        known = exchange.answered(got, 0, np.uint32)[0][place].astype(np.int64)
+        known = exchange.answered(got, 0, np.uint32)[0][numbered(codes)[1]]
         sums = np.sum([np.frombuffer(r["e"], np.int64) for r in got.to_pylist() if r["step"] == 0], axis=0)
-        score = np.log10((known + 1) / (sums[0] + sums[1] + 1))
+        score = np.log10((known + 1.0) / (sums[0] + sums[1] + 1))
         seen, settled = known, np.zeros(len(codes), bool)
         for length in range(1, levels):
             at = repeated(cuts, seen, settled, length)
             pair = contexts(codes, at, length)[2]
-            hits, total, kinds = (x[pair].astype(np.int64) for x in exchange.answered(got, length, np.uint32, np.uint32, np.uint32, steady="bc"))
-            state = kinds > 0
-            settled[at] = kinds == 1
-            score[at[state]] = np.log10((hits + kinds * 10 ** score[at])[state] / (total + kinds)[state])
-            seen = np.zeros(len(codes), np.int64)
+            hits, total, kinds = (x[pair] for x in exchange.answered(got, length, np.uint32, np.uint32, np.uint32, steady="bc"))
+            seen = np.zeros(len(codes), np.uint32)
             seen[at] = hits
+            settled[at] = kinds == 1
+            state = kinds > 0
+            at, hits, total, kinds = at[state], hits[state], total[state].astype(np.int64), kinds[state]
+            score[at] = np.log10((hits + kinds * 10 ** score[at]) / (total + kinds))
         return score, seen, settled, known, tuple(sums)
 
     def repeated(cuts: np.ndarray, seen: np.ndarray, settled: np.ndarray, length: int) -> np.ndarray:
         """Positions after ``length`` words which occur together twice or more in training, unless settled."""
-        position = np.arange(cuts[-1]) - np.repeat(cuts[:-1], np.diff(cuts))
-        return np.flatnonzero((position >= length) & (np.r_[0, seen[:-1]] > 1) & ~settled)
+        chosen = ~settled
+        chosen[1:] &= seen[:-1] > 1
+        for k in range(length):
+            chosen[np.minimum(cuts[:-1] + k, cuts[1:] - 1)] = False
+        return np.flatnonzero(chosen).astype(np.int32)
 
     def ask_words(block: int, table: pa.Table, got: None) -> pa.Table:
         codes, _, trains = tokens(table)
-        keys, place = np.unique(codes, return_inverse=True)
+        keys, place = numbered(codes)
         return exchange.questions(0, block, count, keys, np.bincount(place[trains], minlength=len(keys)).astype(np.uint32))
 
     def count_words(asked: pa.Table) -> pa.Table:
@@ -121,33 +135,40 @@ def score_texts(
 
     def test_contexts(asked: pa.Table) -> pa.Table:
         before, following, counts, shorter = exchange.merged(asked, np.uint32, np.uint32, np.uint8, rising="b")
-        order = np.lexsort((following, before))
-        context, symbol = before[order], following[order]
-        new_context = np.r_[True, context[1:] != context[:-1]][: len(order)]
-        new_pair = new_context | np.r_[True, symbol[1:] != symbol[:-1]][: len(order)]
-        pair = np.cumsum(new_pair) - 1
-        hits = np.bincount(pair, counts[order]).astype(np.int64)
-        state = np.cumsum(new_context)[new_pair] - 1
+        order = np.lexsort((following, before)).astype(np.int32)
+        before, following = before[order], following[order]
+        new_context = np.r_[True, before[1:] != before[:-1]][: len(order)]
+        new_pair = new_context | np.r_[True, following[1:] != following[:-1]][: len(order)]
+        del before, following
+        first = np.flatnonzero(new_pair)
+        hits = np.add.reduceat(counts[order], first, dtype=np.int64)
+        # The shorter suffix's probability of each pair, then the place of each question among the pairs.
+        parent = 10 ** (np.maximum.reduceat(shorter[order], first) / -STEP)
+        del counts, shorter, first
+        place = np.empty(len(order), np.int32)
+        place[order] = np.cumsum(new_pair, dtype=np.int32) - 1
+        state = np.cumsum(new_context, dtype=np.int32)[new_pair] - 1
+        del order, new_context, new_pair
         total = np.bincount(state, hits).astype(np.int64)
         kinds = np.bincount(state, hits > 0).astype(np.int64)
         # The counts and the kinds of next words that are left without one occurrence of the pair.
-        parent = 10 ** (np.maximum.reduceat(shorter[order], np.flatnonzero(new_pair)) / -STEP)
         others = kinds[state] - (hits == 1)
         with np.errstate(divide="ignore", invalid="ignore"):
             left = (hits - 1 + others * parent) / (total[state] - 1 + others)
-            gain = np.bincount(state, np.where((hits > 0) & (total[state] > 1), hits * np.log(left / parent), 0))
+            left = hits * np.log(np.divide(left, parent, out=left))
+        gain = np.bincount(state, np.where((hits > 0) & (total[state] > 1), left, 0))
+        del parent, others, left
         kinds[~(gain > least_gain)] = 0
         total[kinds == 0] = 0
         # Outside states it only matters whether a pair occurs twice; small numbers travel better.
-        hits = np.where(kinds[state] > 0, hits, np.minimum(hits, 2))
-        place = np.empty(len(order), np.int64)
-        place[order] = pair
-        return exchange.answers(asked, *(x.astype(np.uint32)[place] for x in (hits, total[state], kinds[state])), steady="bc")
+        hits = np.where(kinds[state] > 0, hits, np.minimum(hits, 2)).astype(np.uint32)
+        total, kinds = total.astype(np.uint32)[state], kinds.astype(np.uint32)[state]
+        return exchange.answers(asked, hits[place], total[place], kinds[place], steady="bc")
 
     def score(block: int, table: pa.Table, got: pa.Table) -> pa.Table:
         codes, cuts, _ = tokens(table)
         scores, _, _, known, (total, distinct) = predicted(codes, cuts, got, depth + 1)
-        base = np.log10((known + 1) / (total + distinct + 1))
+        base = np.log10((known + 1.0) / (total + distinct + 1))
         sums = lambda x: np.add.reduceat(x, cuts[:-1])
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"].combine_chunks().fill_null(False),

@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from quayside.llm import exchange
 from quayside.llm.suffix_tree import score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,3 +81,28 @@ def test_equals_a_plain_tree_and_beats_word_frequencies(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).collect() == []
+
+
+def test_a_block_takes_few_arrays(monkeypatch):
+    """The steps on one block, run here, so that the memory of their arrays can be traced."""
+    draw = np.random.default_rng(3)
+    words = [" ".join(map(str, draw.zipf(1.3, 500) % 50_000)) for _ in range(2_400)]
+    docs = pa.table({"doc_id": range(2_400), "text": words, "held_out": [False] * 2_400})
+    peaks = []
+
+    def traced(step, *given):
+        tracemalloc.start()
+        said = step(*given)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return said
+
+    class Answers(list):
+        def unionAll(self, more):
+            return Answers(self + more)
+
+    monkeypatch.setattr(exchange, "in_blocks", lambda *_, **__: (None, 1))
+    monkeypatch.setattr(exchange, "ask", lambda _, got, question, answer: Answers([traced(answer, traced(question, 0, docs, got and pa.concat_tables(got)))]))
+    monkeypatch.setattr(exchange, "tell", lambda _, got, function, schema: traced(function, 0, docs, pa.concat_tables(got)))
+    assert score_texts(None, None)["n_tokens"].to_pylist() == [501] * 2_400
+    assert max(peaks) < 80 * 2_400 * 501  # bytes for each word
