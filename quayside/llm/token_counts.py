@@ -3,14 +3,15 @@
 A byte-pair vocabulary holds many words that the tokenizer turns into exactly one token.
 Which ones is proved once, by encoding every vocabulary string alone. A text is then cut
 by the tokenizer's own split pattern; pieces with a proof count as one token each, and
-only the others go through the merges, each distinct one once per batch.
+only the others go through the merges; what short ones came to is remembered.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -18,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quayside.llm.exchange import parts
-
 #: White space as the tokenizer's pattern sees it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How byte-level vocabularies without options of their own cut texts into pieces.
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Texts with characters outside these ranges go to the tokenizer whole, as Unicode versions may class them differently.
 KNOWN = r"[\x00-\u052f\u2000-\u206f\u20a0-\u20bf\u4e00-\u9fa5]*"
+#: So many pieces of several tokens are remembered, if they have at most so many characters; this takes some 30 MB.
+REMEMBERED, SHORT = 1 << 17, 32
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -39,6 +40,23 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(proved)
 
 
+@lru_cache(maxsize=1)
+def prepared(described: str) -> tuple[frozenset[str], Callable[[str], int], Callable[[str], int]]:
+    """The whole tokens of a vocabulary, and two functions that count a text's tokens; the second remembers them.
+
+    A process keeps this from task to task: tokenizers made anew for each task took more memory every time.
+    Texts are encoded one by one, as the library's batches hold all encodings at once and use threads of their own.
+    """
+    tokenizer = Tokenizer.from_str(described)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def size(text: str) -> int:
+        return len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    return whole_tokens(tokenizer), size, lru_cache(REMEMBERED)(size)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, id: str = "doc_id", column: str = "text", limit: int = 1024) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit``).
 
@@ -56,28 +74,17 @@ def count_tokens(docs: DataFrame, vocabulary: str, id: str = "doc_id", column: s
     special = [x["content"] for x in settings["added_tokens"]]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(described)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        alone, pieces, known = whole_tokens(tokenizer), regex.compile(PIECES).findall, regex.compile(KNOWN).fullmatch
-        size = lambda texts: [len(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        for batch in parts(batches, "text"):
-            counts, merges = [], Counter()
-            rest = []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                if not known(text) or any(x in text for x in special):
-                    counts.append(size([text])[0])
-                    rest.append({})
-                    continue
-                found = Counter(pieces(text))
-                rest.append({k: n for k, n in found.items() if k not in alone})
-                counts.append(found.total() - sum(rest[-1].values()))
-                merges.update(rest[-1].keys())
-            words = list(merges)
-            merged = dict(zip(words, size(words)))
-            totals = [a + sum(n * merged[k] for k, n in b.items()) for a, b in zip(counts, rest)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"), "n_tokens": pa.array(totals, pa.int64())})
+        alone, size, remembered = prepared(described)
+        pieces, known = regex.compile(PIECES).findall, regex.compile(KNOWN).fullmatch
+
+        def tokens(text: str) -> int:
+            if not known(text) or any(x in text for x in special):
+                return size(text)
+            return sum(n if k in alone else n * (remembered if len(k) <= SHORT else size)(k) for k, n in Counter(pieces(text)).items())
+
+        for batch in batches:
+            totals = pa.array((tokens(text.as_py() or "") for text in batch.column("text")), pa.int64())
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"), "n_tokens": totals})
 
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
     chosen = docs.select(F.col(id).cast("long").alias("doc_id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))

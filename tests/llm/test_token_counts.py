@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
-from quayside.llm.token_counts import count_tokens
+from quayside.llm.token_counts import SHORT, count_tokens, prepared
 
 
 @pytest.fixture
@@ -27,3 +28,28 @@ def test_equals_the_tokenizer(spark, sf_dir, vocabulary):
     want = sorted((i, len((t or "").encode()), n := len(tokenizer.encode(t or "", add_special_tokens=False).ids), n > 1024) for i, t in rows)
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, n_bytes int").repartition(4)
     assert sorted(map(tuple, count_tokens(docs, vocabulary).collect())) == want
+
+
+@pytest.fixture
+def small_vocabulary(tmp_path):
+    tokenizer = Tokenizer(models.BPE())
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    tokenizer.train_from_iterator(["the ship and the quay"] * 9, trainers.BpeTrainer(vocab_size=290, initial_alphabet=alphabet, show_progress=False))
+    tokenizer.save(f"{tmp_path}/small.json")
+    return f"{tmp_path}/small.json"
+
+
+def test_many_tasks_prepare_a_vocabulary_once_in_a_process(spark, small_vocabulary):
+    texts = ["the quay", "ships " * 50, "the" * SHORT, f"the {'the' * SHORT} ship", "quayside quayside"]
+    rows = [(i, texts[i % 5]) for i in range(60)]
+    tokenizer = Tokenizer.from_file(small_vocabulary)
+    counts = count_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(60, "doc_id"), small_vocabulary)
+    assert sorted((r.doc_id, r.n_tokens) for r in counts.collect()) == [(i, len(tokenizer.encode(t).ids)) for i, t in rows]
+
+    def made(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": [prepared.cache_info().misses]})
+
+    # Another test may have prepared one more vocabulary in the same processes.
+    assert max(r.n for r in spark.range(0, 60, 1, 60).mapInArrow(made, "n long").collect()) in (1, 2)
