@@ -108,6 +108,27 @@ def answered(got: pa.Table, step: int, *types: type, steady: str = "") -> tuple[
     return tuple(np.concatenate([np.zeros(0, kind), *(unpacked(r[name], r["size"], kind, np.bitwise_xor if name in steady else None) for r in rows)]) for name, kind in zip(COLUMNS, types))
 
 
+def order_of(*keys: np.ndarray) -> np.ndarray:
+    """``np.lexsort`` of unsigned numbers (the last key counts most), several times faster on large arrays.
+
+    Plain numbers sort much faster than places do. So numbers are sorted with their places in
+    the low bits, from the last digit to the first; a digit takes the bits that places leave.
+    """
+    size = len(keys[0])
+    low = max(1, size - 1).bit_length()
+    order = None
+    for key in keys:
+        for digit in range(0, 8 * key.itemsize, 64 - low):
+            values = (key if order is None else key[order]).astype(np.uint64)
+            values >>= np.uint64(digit)
+            values <<= np.uint64(low)
+            values |= np.arange(size, dtype=np.uint64)
+            values.sort()
+            values &= np.uint64((1 << low) - 1)
+            order = values.astype(np.int32) if order is None else order[values.view(np.int64)]
+    return order
+
+
 def first_holders(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order, and the smallest and the largest id that hold each."""
     order = np.lexsort((owners, keys))

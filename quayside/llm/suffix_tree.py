@@ -47,7 +47,7 @@ def score_texts(
     def tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word hashes with an end after each document, offsets of documents, and which tokens train."""
         data, offsets = text.flat(table["text"])
-        data = text.LOWER[data]
+        data = text.lower(data)
         found = text.words(data, offsets)
         cuts = found.offsets + np.arange(len(found.offsets))
         codes = np.full(cuts[-1], END, np.uint64)
@@ -61,7 +61,7 @@ def score_texts(
         """Distinct pairs of a context and its next word, sorted by context, and the pair of each position."""
         before, following = text.local_hashes(codes, at - length, at), codes[at].astype(np.uint32)
         before &= CONTEXT
-        order = np.lexsort((following, before)).astype(np.int32)
+        order = exchange.order_of(following, before)
         before, following = before[order], following[order]
         new = np.ones(len(at), bool)
         new[1:] = (before[1:] != before[:-1]) | (following[1:] != following[:-1])
@@ -71,7 +71,7 @@ def score_texts(
 
     def numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct codes in order, and the place of each code among them."""
-        order = np.argsort(codes).astype(np.int32)
+        order = exchange.order_of(codes)
         ordered = codes[order]
         new = np.ones(len(codes), bool)
         new[1:] = ordered[1:] != ordered[:-1]
@@ -135,7 +135,7 @@ def score_texts(
 
     def test_contexts(asked: pa.Table) -> pa.Table:
         before, following, counts, shorter = exchange.merged(asked, np.uint32, np.uint32, np.uint8, rising="b")
-        order = np.lexsort((following, before)).astype(np.int32)
+        order = exchange.order_of(following, before)
         before, following = before[order], following[order]
         new_context = np.r_[True, before[1:] != before[:-1]][: len(order)]
         new_pair = new_context | np.r_[True, following[1:] != following[:-1]][: len(order)]

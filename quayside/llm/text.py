@@ -46,6 +46,11 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return held[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z; reckoned, which is much faster than looking each byte up in ``LOWER``."""
+    return data | ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Where words start and end; a word never crosses from one document to the next."""
     if not len(data):
@@ -90,8 +95,8 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts] + length)
 
 
-def local_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 19) -> np.ndarray:
-    """``span_hashes`` of short spans sorted by start, over ``piece`` bytes at a time to keep memory small."""
+def local_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 16) -> np.ndarray:
+    """``span_hashes`` of short spans sorted by start, over ``piece`` bytes at a time, which a processor's cache holds."""
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(hashes):

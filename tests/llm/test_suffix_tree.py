@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import tracemalloc
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quayside.llm import exchange
+from quayside.llm import exchange, text
 from quayside.llm.suffix_tree import score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,11 +84,22 @@ def test_an_empty_table_gives_no_rows(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).collect() == []
 
 
-def test_a_block_takes_few_arrays(monkeypatch):
-    """The steps on one block, run here, so that the memory of their arrays can be traced."""
+class Answers(list):
+    """Stands for the table of answers where the steps run without Spark."""
+
+    def unionAll(self, more):
+        return Answers(self + more)
+
+
+def block_of_texts():
     draw = np.random.default_rng(3)
     words = [" ".join(map(str, draw.zipf(1.3, 500) % 50_000)) for _ in range(2_400)]
-    docs = pa.table({"doc_id": range(2_400), "text": words, "held_out": [False] * 2_400})
+    return pa.table({"doc_id": range(2_400), "text": words, "held_out": [False] * 2_400})
+
+
+def test_a_block_takes_few_arrays(monkeypatch):
+    """The steps on one block, run here, so that the memory of their arrays can be traced."""
+    docs = block_of_texts()
     peaks = []
 
     def traced(step, *given):
@@ -97,12 +109,39 @@ def test_a_block_takes_few_arrays(monkeypatch):
         tracemalloc.stop()
         return said
 
-    class Answers(list):
-        def unionAll(self, more):
-            return Answers(self + more)
-
     monkeypatch.setattr(exchange, "in_blocks", lambda *_, **__: (None, 1))
     monkeypatch.setattr(exchange, "ask", lambda _, got, question, answer: Answers([traced(answer, traced(question, 0, docs, got and pa.concat_tables(got)))]))
     monkeypatch.setattr(exchange, "tell", lambda _, got, function, schema: traced(function, 0, docs, pa.concat_tables(got)))
     assert score_texts(None, None)["n_tokens"].to_pylist() == [501] * 2_400
     assert max(peaks) < 80 * 2_400 * 501  # bytes for each word
+
+
+def test_order_is_that_of_lexsort():
+    draw = np.random.default_rng(3)
+    for size in (0, 1, 2, 3, 1_000, 70_000):
+        for most in (3, 2**32, 2**64):
+            low, high = draw.integers(0, min(most, 2**32), size, np.uint32), draw.integers(0, most - 1, size, np.uint64, endpoint=True)
+            assert np.array_equal(exchange.order_of(high), np.argsort(high, kind="stable"))
+            assert np.array_equal(exchange.order_of(low, high % np.uint64(50)), np.lexsort((low, high % np.uint64(50))))
+
+
+def test_lower_only_changes_ascii_capitals():
+    every = np.arange(256, dtype=np.uint8)
+    assert text.lower(every).tobytes() == bytes(range(256)).lower()
+
+
+def test_scoring_a_block_takes_little_time(monkeypatch):
+    """The steps on one block, run here, against the time in which numpy orders its words once by two keys."""
+    docs = block_of_texts()
+    monkeypatch.setattr(exchange, "in_blocks", lambda *_, **__: (None, 1))
+    monkeypatch.setattr(exchange, "ask", lambda _, got, question, answer: Answers([answer(question(0, docs, got and pa.concat_tables(got)))]))
+    monkeypatch.setattr(exchange, "tell", lambda _, got, function, schema: function(0, docs, pa.concat_tables(got)))
+    keys = np.random.default_rng(3).integers(0, 2**64 - 1, (2, 2_400 * 501), np.uint64)
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    ratio = min(seconds(lambda: score_texts(None, None)) / seconds(lambda: np.lexsort(keys)) for _ in range(3))
+    assert ratio < 6
